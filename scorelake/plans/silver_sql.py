@@ -35,3 +35,21 @@ def number_sql(col: str) -> str:
               f"THEN replace(replace({stripped}, '.', ''), ',', '.') ELSE {stripped} END)")
     return (f"(CASE WHEN regexp_full_match({normal}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') "
             f"THEN TRY_CAST({normal} AS DOUBLE) END)")
+
+WHITESPACE_SQL = ("[\\s\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}"
+                  "\\x{3000}\\x{1c}-\\x{1f}]")
+
+
+def strip_sql(col: str) -> str:
+    """Strip outer Unicode white space."""
+    return f"regexp_replace({col}, '^{WHITESPACE_SQL}+|{WHITESPACE_SQL}+$', '', 'g')"
+
+
+def normalize_name_sql(col: str) -> str:
+    """Header text to column name: lower-case, separators to '_', year deleted,
+    outer underscores stripped."""
+    return f"regexp_replace(replace(translate(lower({col}), ' /-', '___'), '2025', ''), '^_+|_+$', '', 'g')"
+
+
+MISSING_TOKENS_SQL = ("'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', "
+                      "'1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'")
