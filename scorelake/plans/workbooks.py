@@ -312,3 +312,13 @@ _PREVIEW_CUR = """cur AS (
 SHEET_PREVIEW_SQL = (f"WITH {CURRENT_HEADERS_CTE}, {BRONZE_CTE} SELECT {BRONZE_COLUMNS_SQL}, file_id FROM bronze"
                      .replace("cur AS (SELECT * FROM current_cells WHERE lower(sheet) NOT IN "
                               "('metadata', 'referensi', 'cover', 'nasional'))", _PREVIEW_CUR))
+
+
+_MART_COUNTS_SQL = """
+SELECT 'label_distribution' AS layer, count(*) AS rows
+FROM (SELECT DISTINCT provinsi, jenis_satuan_pendidikan, label_capaian FROM silver)
+UNION ALL SELECT 'critical_issues', count(*)
+FROM (SELECT DISTINCT provinsi, kabupaten_kota, kode_indikator, indikator FROM silver
+      WHERE label_capaian IN ('kurang', 'rendah'))
+UNION ALL SELECT 'region_performance', count(*) FROM (SELECT DISTINCT provinsi, kabupaten_kota FROM silver)
+"""
