@@ -61,7 +61,7 @@ def header_grid(cells: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFra
                  F.max((F.col("row_idx") == low).cast("int")).alias("has_lower")))
 
 
-def resolve_headers(cells: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+def resolve_headers(cells: DataFrame, profile: Profile = DEFAULT_PROFILE, grid: DataFrame | None = None) -> DataFrame:
     """Resolve merged two-row headers into typed column names.
 
     A blank upper cell takes the nearest non-blank upper cell to its left
@@ -69,7 +69,7 @@ def resolve_headers(cells: DataFrame, profile: Profile = DEFAULT_PROFILE) -> Dat
     columns. Returns (file_id, sheet, col_idx, is_value, indikator,
     column_name, has_lower) for every header column, before any check.
     """
-    grid = header_grid(cells, profile)
+    grid = header_grid(cells, profile) if grid is None else grid
     left = Window.partitionBy(*SHEET).orderBy("col_idx").rowsBetween(Window.unboundedPreceding, 0)
     upper_text = F.when(~_is_blank(F.col("upper")), F.col("upper"))
     filled = grid.withColumn("filled", F.last(upper_text, ignorenulls=True).over(left))
@@ -100,22 +100,29 @@ def classify_columns(headers: DataFrame, sep: str = "|") -> DataFrame:
     return headers.withColumn("is_value", F.col("flat_name").contains(sep))
 
 
-def failed_sheets(cells: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+def failed_sheets(cells: DataFrame, profile: Profile = DEFAULT_PROFILE, headers: DataFrame | None = None,
+                  include_headerless: bool = True) -> DataFrame:
     """Sheets that cannot be reshaped, with the first reason that applies:
-    'no_header', 'numeric_header' or 'name_collision'."""
-    headers = resolve_headers(cells, profile)
+    'no_header', 'numeric_header' or 'name_collision'.
+
+    ``headers`` may pass already resolved headers; ``include_headerless``
+    adds sheets without any header cell (this needs one pass over all cells
+    to list the sheets, which reshaping itself does not).
+    """
+    headers = resolve_headers(cells, profile) if headers is None else headers
     numeric = strip_unicode(F.coalesce(F.col("upper"), F.lit(""))).rlike(r"^[0-9]+$") | \
         strip_unicode(F.coalesce(F.col("lower"), F.lit(""))).rlike(r"^[0-9]+$")
     resolved = headers.where(F.col("has_lower") & F.col("lower_present"))
     collisions = (resolved.groupBy(*SHEET, "is_value", "indikator", "column_name")
                   .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
                   .select(*SHEET).distinct().withColumn("collision", F.lit(True)))
-    per_sheet = (headers.groupBy(*SHEET)
-                 .agg(F.max("has_upper").alias("has_upper"), F.max(F.col("has_lower").cast("int")).alias("has_lower"),
-                      F.max(numeric.cast("int")).alias("numeric")))
-    sheets = per_sheet.join(collisions, SHEET, "left")
-    all_sheets = exclude_sheets(cells, profile).select(*SHEET).distinct()
-    sheets = all_sheets.join(sheets, SHEET, "left")
+    sheets = (headers.groupBy(*SHEET)
+              .agg(F.max("has_upper").alias("has_upper"), F.max(F.col("has_lower").cast("int")).alias("has_lower"),
+                   F.max(numeric.cast("int")).alias("numeric"))
+              .join(collisions, SHEET, "left"))
+    if include_headerless:
+        all_sheets = exclude_sheets(cells, profile).select(*SHEET).distinct()
+        sheets = all_sheets.join(sheets, SHEET, "left")
     reason = (F.when(F.coalesce(F.col("has_upper"), F.lit(0)) == 0, F.lit("no_header"))
               .when(F.coalesce(F.col("has_lower"), F.lit(0)) == 0, F.lit("no_header"))
               .when(F.col("numeric") == 1, F.lit("numeric_header"))
@@ -125,13 +132,39 @@ def failed_sheets(cells: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataF
 
 def sheet_headers(cells: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Resolved headers of the sheets that load: excluded and failing sheets
-    are removed, and only columns with a non-blank lower cell remain."""
+    are removed, and only columns with a non-blank lower cell remain.
+
+    One pass over the header rows; failing sheets are derived from the same
+    resolved headers (a sheet without header cells has no columns anyway).
+    """
     usable = exclude_sheets(cells, profile)
-    headers = resolve_headers(usable, profile).where(F.col("has_lower") & F.col("lower_present"))
-    return (headers.join(failed_sheets(usable, profile), SHEET, "left_anti")
+    resolved = resolve_headers(usable, profile)
+    failed = failed_sheets(usable, profile, headers=resolved, include_headerless=False)
+    return (resolved.where(F.col("has_lower") & F.col("lower_present"))
+            .join(failed, SHEET, "left_anti")
             .select(*SHEET, "col_idx", "is_value", "indikator", "column_name"))
 
 
+def materialize_headers(headers: DataFrame) -> DataFrame:
+    """Compute the (small) header table once and cut its lineage, so every
+    later join reads it instead of re-resolving the header rows."""
+    from scorelake.workspace import ensure_checkpoint_dir
+    ensure_checkpoint_dir(headers.sparkSession)
+    return headers.checkpoint()
+
+
+def prepare_sheets(cells: DataFrame, profile: Profile = DEFAULT_PROFILE) -> tuple[DataFrame, DataFrame]:
+    """Resolve every sheet's headers once: returns the materialised headers
+    of loadable sheets and the failing sheets with their reasons."""
+    usable = exclude_sheets(cells, profile)
+    resolved = materialize_headers(resolve_headers(usable, profile))
+    failed = failed_sheets(usable, profile, headers=resolved)
+    headers = materialize_headers(
+        resolved.where(F.col("has_lower") & F.col("lower_present")).join(failed, SHEET, "left_anti")
+        .select(*SHEET, "col_idx", "is_value", "indikator", "column_name"))
+    return headers, failed
+
+
 # --------------------------------------------------------------- values
 
 def data_cells(cells: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -170,7 +203,8 @@ def row_ids(cells: DataFrame, headers: DataFrame, profile: Profile = DEFAULT_PRO
             .drop("id_count"))
 
 
-def to_bronze(cells: DataFrame, profile: Profile = DEFAULT_PROFILE, keep: Sequence[str] = ()) -> DataFrame:
+def to_bronze(cells: DataFrame, profile: Profile = DEFAULT_PROFILE, keep: Sequence[str] = (),
+              headers: DataFrame | None = None) -> DataFrame:
     """Workbook cells to bronze rows.
 
     One row per (file, sheet, id values, indicator) with at least one value;
@@ -178,18 +212,36 @@ def to_bronze(cells: DataFrame, profile: Profile = DEFAULT_PROFILE, keep: Sequen
     group, so one output row may combine source rows. A data row counts only
     when every id column of its sheet is filled. ``keep`` lists extra
     grouping columns to return (e.g. ``file_id``).
+
+    Plan: data cells meet the small header table (broadcast after a size
+    check), then one shuffle gathers each school row (a few dozen cells) to
+    find its id values, and one grouped reduction takes the first value per
+    (file, sheet, ids, indicator, metric), combined map-side.
     """
+    from scorelake.operators.joins import join_small
+
     cells = exclude_sheets(cells, profile)
-    headers = sheet_headers(cells, profile)
-    ids = row_ids(cells, headers, profile).where(F.col("complete")).select(*SHEET, "row_idx", "ids")
-    metric = F.col("metrik")
+    if headers is None:
+        headers = materialize_headers(sheet_headers(cells, profile))
+    id_counts = (headers.where(~F.col("is_value")).groupBy(*SHEET).agg(F.count(F.lit(1)).alias("id_columns")))
+    metric = F.col("column_name")
     for old, new in profile.renames:
         metric = F.when(metric == old, F.lit(new)).otherwise(metric)
-    values = unpivot_cells(cells, headers, profile).withColumn("metrik", metric)
-    joined = values.join(ids, [*SHEET, "row_idx"])
-    firsts = [F.min(F.when(F.col("metrik") == m, F.struct("row_idx", "nilai")))["nilai"].alias(m)
+    typed = (headers.join(id_counts, SHEET, "left")
+             .select(*SHEET, "col_idx", "is_value", "indikator", metric.alias("name"),
+                     F.coalesce(F.col("id_columns"), F.lit(0)).alias("id_columns")))
+    present = data_cells(cells, profile).where(
+        F.col("cell").isNotNull() & ~is_missing_token("cell", profile.missing_tokens))
+    joined = join_small(present, typed, [*SHEET, "col_idx"])
+    rows = (joined.groupBy(*SHEET, "row_idx")
+            .agg(F.array_sort(F.collect_list(F.when(~F.col("is_value"), F.struct("name", "cell")))).alias("ids"),
+                 F.collect_list(F.when(F.col("is_value"), F.struct("indikator", "name", "cell"))).alias("vals"),
+                 F.first("id_columns").alias("id_columns")))
+    complete = rows.where(F.size("ids") == F.col("id_columns"))
+    values = complete.select(*SHEET, "row_idx", "ids", F.inline("vals"))
+    firsts = [F.min(F.when(F.col("name") == m, F.struct("row_idx", "cell")))["cell"].alias(m)
               for m in METRIC_COLUMNS]
-    grouped = joined.groupBy(*SHEET, "ids", "indikator").agg(*firsts)
+    grouped = values.groupBy(*SHEET, "ids", "indikator").agg(*firsts)
     id_map = F.map_from_entries(F.col("ids"))
     id_values = {c: F.element_at(id_map, F.lit(c)) for c in ID_COLUMNS}
     id_values["provinsi"] = F.coalesce(id_values["provinsi"], F.col("sheet"))

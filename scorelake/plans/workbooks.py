@@ -152,22 +152,35 @@ def workbook_bronze(spark: SparkSession, base_dir: str, keep: tuple[str, ...] =
 
 
 def write_bronze(bronze: DataFrame, path: str) -> DataFrame:
-    """Replace bronze at ``path``; refuse to write when there are no rows."""
-    if bronze.isEmpty():
-        raise NoRowsError("no sheet yielded bronze rows; previous bronze left in place")
-    bronze.write.mode("overwrite").parquet(path)
+    """Replace bronze at ``path``; refuse to write when there are no rows.
+
+    Bronze is persisted for the emptiness check and the write, so it is
+    computed once; a lost executor only recomputes its own partitions.
+    """
+    bronze = bronze.persist()
+    try:
+        if bronze.isEmpty():
+            raise NoRowsError("no sheet yielded bronze rows; previous bronze left in place")
+        bronze.write.mode("overwrite").parquet(path)
+    finally:
+        bronze.unpersist()
     return bronze.sparkSession.read.schema(bronze.schema).parquet(path)
 
 
+def current_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bronze of the current workbooks; failing sheets are logged and skipped."""
+    cells = reshape.exclude_sheets(current_cells(spark, base_dir))
+    headers, failed = reshape.prepare_sheets(cells)
+    for row in failed.collect():  # one row per failing sheet
+        log.warning("sheet skipped: file %s sheet %r: %s", row["file_id"], row["sheet"], row["reason"])
+    return reshape.to_bronze(cells, headers=headers)
+
+
 def workbook_to_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current workbooks' province sheets to one long bronze table, written
     to the bronze layer; failing sheets are reported and skipped."""
     from scorelake.workspace import output_path
-    cells = reshape.exclude_sheets(current_cells(spark, base_dir))
-    failed = reshape.failed_sheets(cells).collect()  # one row per failing sheet
-    for row in failed:
-        log.warning("sheet skipped: file %s sheet %r: %s", row["file_id"], row["sheet"], row["reason"])
-    return write_bronze(reshape.to_bronze(cells), output_path(spark, "bronze", "workbook_rows"))
+    return write_bronze(current_bronze(spark, base_dir), output_path(spark, "bronze", "workbook_rows"))
 
 
 BRONZE_COLUMNS_SQL = ("provinsi, kabupaten_kota, jenis_satuan_pendidikan, npsn, nama_satuan_pendidikan, "
