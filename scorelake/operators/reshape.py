@@ -146,23 +146,25 @@ def sheet_headers(cells: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataF
 
 
 def materialize_headers(headers: DataFrame) -> DataFrame:
-    """Compute the (small) header table once and cut its lineage, so every
-    later join reads it instead of re-resolving the header rows."""
-    from scorelake.workspace import ensure_checkpoint_dir
-    ensure_checkpoint_dir(headers.sparkSession)
-    return headers.checkpoint()
+    """Compute the (small) header table once and keep it, so later joins and
+    reports read it instead of re-resolving the header rows. Persisted
+    partitions lost with an executor are recomputed from the header rows."""
+    headers = headers.persist()
+    headers.count()
+    return headers
 
 
 def prepare_sheets(cells: DataFrame, profile: Profile = DEFAULT_PROFILE) -> tuple[DataFrame, DataFrame]:
     """Resolve every sheet's headers once: returns the materialised headers
-    of loadable sheets and the failing sheets with their reasons."""
+    of loadable sheets and the failing sheets with their reasons (sheets
+    without header rows included, for the report)."""
     usable = exclude_sheets(cells, profile)
     resolved = materialize_headers(resolve_headers(usable, profile))
-    failed = failed_sheets(usable, profile, headers=resolved)
+    with_header = failed_sheets(usable, profile, headers=resolved, include_headerless=False)
     headers = materialize_headers(
-        resolved.where(F.col("has_lower") & F.col("lower_present")).join(failed, SHEET, "left_anti")
+        resolved.where(F.col("has_lower") & F.col("lower_present")).join(with_header, SHEET, "left_anti")
         .select(*SHEET, "col_idx", "is_value", "indikator", "column_name"))
-    return headers, failed
+    return headers, failed_sheets(usable, profile, headers=resolved)
 
 
 # --------------------------------------------------------------- values
