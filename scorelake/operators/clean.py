@@ -86,3 +86,14 @@ def cast_columns(df: DataFrame, cols: Iterable[str] = ("nilai_capaian", "perubah
 def with_score(df: DataFrame, into: str = "score", source: str = "nilai_capaian") -> DataFrame:
     """Add the numeric reading of the score text as a new column."""
     return df.withColumn(into, parse_number(source))
+
+
+class EmptyLayerError(RuntimeError):
+    """Raised instead of writing when a layer has no rows."""
+
+
+def require_rows(df: DataFrame, what: str = "layer") -> DataFrame:
+    """Stop before a sink when ``df`` has no rows (checks one row only)."""
+    if df.isEmpty():
+        raise EmptyLayerError(f"{what} has no rows; nothing written")
+    return df

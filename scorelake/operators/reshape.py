@@ -252,6 +252,27 @@ def to_bronze(cells: DataFrame, profile: Profile = DEFAULT_PROFILE, keep: Sequen
     return out.select(*profile.text_columns, *keep)
 
 
+def preview_sheet(cells: DataFrame, sheet: str, n: int = 5, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Bronze rows built from the first ``n`` data rows of one named sheet in
+    each upload; a failing sheet gives no rows."""
+    from scorelake.operators.topk import top_k_per_group
+
+    named = cells.where(F.col("sheet") == sheet)
+    rows = data_cells(named, profile).select("file_id", "row_idx").distinct()
+    first = top_k_per_group(rows, ["file_id"], [F.asc("row_idx")], n, bucket_cols=["row_idx"])
+    picked = named.where(F.col("row_idx") < profile.first_data_row).unionByName(
+        named.join(first.select("file_id", "row_idx"), ["file_id", "row_idx"], "left_semi"))
+    failed = failed_sheets(exclude_sheets(named, profile), profile).select(*SHEET)
+    return to_bronze(picked.join(failed, SHEET, "left_anti"), profile, keep=("file_id",))
+
+
+def isolate_errors(cells: DataFrame, profile: Profile = DEFAULT_PROFILE) -> tuple[DataFrame, DataFrame]:
+    """Split cells into those of loadable sheets and the failing sheets with
+    their reasons; failing sheets are dropped whole, the others continue."""
+    failed = failed_sheets(exclude_sheets(cells, profile), profile)
+    return cells.join(failed.select(*SHEET), SHEET, "left_anti"), failed
+
+
 # ------------------------------------------------------- wide-table helpers
 
 def normalize_names(df: DataFrame, drop: tuple[str, ...] = DEFAULT_PROFILE.drop_from_names) -> DataFrame:

@@ -194,14 +194,7 @@ SELECT {BRONZE_COLUMNS_SQL} FROM bronze
 def sheet_preview(spark: SparkSession, base_dir: str, sheet: str = "Tanah Kencana", n: int = 5) -> DataFrame:
     """Bronze rows built from the first ``n`` data rows of one named sheet in
     every current workbook, with the upload they come from."""
-    cells = current_cells(spark, base_dir).where(F.col("sheet") == sheet)
-    rows = (reshape.data_cells(cells).select("file_id", "row_idx").distinct())
-    first = top_k_per_group(rows, ["file_id"], [F.asc("row_idx")], n, bucket_cols=["row_idx"])
-    header_rows = cells.where(F.col("row_idx") < DEFAULT_PROFILE.first_data_row)
-    picked = header_rows.unionByName(cells.join(first.select("file_id", "row_idx"), ["file_id", "row_idx"], "left_semi"))
-    # Header checks must see the whole sheet, so failing sheets are taken from all its cells.
-    failed = reshape.failed_sheets(reshape.exclude_sheets(cells)).select(*SHEET)
-    return reshape.to_bronze(picked.join(failed, SHEET, "left_anti"), keep=("file_id",))
+    return reshape.preview_sheet(current_cells(spark, base_dir), sheet, n)
 
 
 # ------------------------------------------------------------- reports
