@@ -18,7 +18,6 @@ from scorelake.operators import marts
 from scorelake.operators.topk import top_k_per_group
 from scorelake.plans.silver import silver_rows
 from scorelake.plans.silver_sql import SILVER_SQL, number_sql
-from scorelake.profile import DEFAULT_PROFILE
 
 SILVER_CTE = f"WITH silver AS ({SILVER_SQL})"
 SCORED_CTE = (f"WITH silver AS ({SILVER_SQL}), "

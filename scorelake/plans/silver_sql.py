@@ -1,4 +1,4 @@
-"""Reference SQL shared by the silver-based jobs: silver in standard SQL over
+"""SQL shared by the silver-based jobs: silver in standard SQL over
 the ``bronze_rows`` table (deduplicate raw rows, then clean and filter)."""
 
 TEXT_COLUMNS_SQL = (

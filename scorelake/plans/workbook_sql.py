@@ -1,4 +1,4 @@
-"""Reference SQL for the workbook jobs: current uploads, header resolution,
+"""SQL statements of the workbook jobs: current uploads, header resolution,
 failing sheets and the cell-to-bronze reshaping, in standard SQL over the
 ``workbook_files`` and ``workbook_cells`` tables."""
 

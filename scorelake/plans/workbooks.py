@@ -13,11 +13,10 @@ from scorelake.functions.text import indicator_code
 from scorelake.functions.tokens import is_missing_token
 from scorelake.operators import reshape
 from scorelake.operators.reshape import SHEET
-from scorelake.operators.topk import top_k_per_group
 from scorelake.plans.workbook_sql import BRONZE_CTE, CURRENT_CTE, HEADERS_CTE, LATEST_SQL
 from scorelake.plans.silver_sql import MISSING_TOKENS_SQL
 from scorelake.profile import DEFAULT_PROFILE, Profile
-from scorelake.sources.tables import BRONZE_SCHEMA, read_workbook_cells, read_workbook_files
+from scorelake.sources.tables import read_workbook_cells, read_workbook_files
 
 log = logging.getLogger(__name__)
 
@@ -167,12 +166,15 @@ def write_bronze(bronze: DataFrame, path: str) -> DataFrame:
     return bronze.sparkSession.read.schema(bronze.schema).parquet(path)
 
 
-def current_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Bronze of the current workbooks; failing sheets are logged and skipped."""
+def current_bronze(spark: SparkSession, base_dir: str, report_path: str | None = None) -> DataFrame:
+    """Bronze of the current workbooks. Failing sheets are skipped whole and
+    written to ``report_path`` (a table beside bronze), with their count logged."""
     cells = reshape.exclude_sheets(current_cells(spark, base_dir))
     headers, failed = reshape.prepare_sheets(cells)
-    for row in failed.collect():  # one row per failing sheet
-        log.warning("sheet skipped: file %s sheet %r: %s", row["file_id"], row["sheet"], row["reason"])
+    if report_path is not None:
+        failed.write.mode("overwrite").parquet(report_path)
+        failed = spark.read.schema(failed.schema).parquet(report_path)
+    log.warning("sheets skipped as unreadable: %d", failed.count())
     return reshape.to_bronze(cells, headers=headers)
 
 
@@ -180,7 +182,8 @@ def workbook_to_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current workbooks' province sheets to one long bronze table, written
     to the bronze layer; failing sheets are reported and skipped."""
     from scorelake.workspace import output_path
-    return write_bronze(current_bronze(spark, base_dir), output_path(spark, "bronze", "workbook_rows"))
+    return write_bronze(current_bronze(spark, base_dir, output_path(spark, "bronze", "failed_sheets")),
+                        output_path(spark, "bronze", "workbook_rows"))
 
 
 BRONZE_COLUMNS_SQL = ("provinsi, kabupaten_kota, jenis_satuan_pendidikan, npsn, nama_satuan_pendidikan, "

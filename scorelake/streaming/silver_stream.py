@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorelake.functions.labels import is_bad
-from scorelake.functions.text import clean_key
 from scorelake.operators.clean import drop_unknown, normalize_text
 from scorelake.operators.marts import performance
 from scorelake.plans.gold import REGION_PERFORMANCE_SQL
 from scorelake.plans.silver import read_silver
 from scorelake.plans.silver_sql import SILVER_SQL
-from scorelake.profile import BRONZE_TEXT_COLUMNS, DEFAULT_PROFILE
-from scorelake.sinks import write_partitioned
-from scorelake.sources.tables import BRONZE_SCHEMA, table_path
+from scorelake.profile import BRONZE_TEXT_COLUMNS
+from scorelake.sources.tables import table_path
 from scorelake.streaming.common import (
     latest_per_key, read_log, run_to_end, stream_root, stream_table, write_batch,
 )

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from scorelake.functions.time import utc_day
 from scorelake.operators.scan import running
 from scorelake.plans.uploads import landed_records, quarantined_records, validation_counts
-from scorelake.sources.tables import UPLOAD_LINES_SCHEMA, WORKBOOK_FILES_SCHEMA, table_path
+from scorelake.sources.tables import UPLOAD_LINES_SCHEMA, table_path
 from scorelake.streaming.common import (
     latest_per_key, read_log, run_to_end, stream_root, stream_table, write_batch,
 )
