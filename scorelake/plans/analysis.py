@@ -360,3 +360,54 @@ FROM d GROUP BY ALL
 """
 
 
+
+
+def district_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each district's rows and percent good as silver stood at the end of
+    every UTC load day on which the district changed.
+
+    A distinct bronze row enters silver on the day of its earliest copy.
+    New rows are counted per (district, day) first, so the running totals
+    are a window over a district's load days, not over its rows.
+    """
+    from scorelake.functions.text import clean_key
+    from scorelake.functions.time import utc_day
+    from scorelake.operators.clean import conform_text_columns
+    from scorelake.profile import BRONZE_TEXT_COLUMNS
+    from scorelake.sources.tables import read_bronze_rows
+
+    bronze = read_bronze_rows(spark, base_dir)
+    cols = list(BRONZE_TEXT_COLUMNS)
+    firsts = bronze.groupBy(*cols).agg(F.min("loaded_at").alias("first_at"))
+    rows = (firsts.select(clean_key("provinsi").alias("provinsi"), clean_key("kabupaten_kota").alias("kabupaten_kota"),
+                          clean_key("label_capaian").alias("label_capaian"), utc_day("first_at").alias("day"))
+            .where(F.col("provinsi") != F.lit("tidak diketahui")))
+    daily = (rows.groupBy("provinsi", "kabupaten_kota", "day")
+             .agg(F.count(F.lit(1)).alias("new_rows"), F.count_if(is_good()).alias("new_good")))
+    upto = Window.partitionBy("provinsi", "kabupaten_kota").orderBy("day") \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    return (daily.withColumn("rows", F.sum("new_rows").over(upto))
+            .withColumn("good", F.sum("new_good").over(upto))
+            .select("provinsi", "kabupaten_kota", "day", "new_rows", "rows", "good",
+                    marts.percentage("good", "rows").alias("persentase_baik")))
+
+
+DISTRICT_TREND_SQL = """
+WITH firsts AS (
+  SELECT provinsi, kabupaten_kota, label_capaian, min(loaded_at) AS first_at
+  FROM bronze_rows
+  GROUP BY provinsi, kabupaten_kota, jenis_satuan_pendidikan, npsn, nama_satuan_pendidikan, indikator,
+           kode_indikator, label_capaian, nilai_capaian, perubahan_capaian),
+c AS (SELECT coalesce(nullif(lower(trim(provinsi, ' ')), ''), 'tidak diketahui') AS provinsi,
+             coalesce(nullif(lower(trim(kabupaten_kota, ' ')), ''), 'tidak diketahui') AS kabupaten_kota,
+             coalesce(nullif(lower(trim(label_capaian, ' ')), ''), 'tidak diketahui') AS label_capaian,
+             CAST(first_at AT TIME ZONE 'UTC' AS DATE) AS day FROM firsts),
+d AS (SELECT provinsi, kabupaten_kota, day, count(*) AS new_rows,
+             count(*) FILTER (WHERE label_capaian = 'baik') AS new_good
+      FROM c WHERE provinsi <> 'tidak diketahui' GROUP BY ALL),
+r AS (SELECT *, sum(new_rows) OVER w AS rows, sum(new_good) OVER w AS good FROM d
+      WINDOW w AS (PARTITION BY provinsi, kabupaten_kota ORDER BY day ROWS UNBOUNDED PRECEDING))
+SELECT provinsi, kabupaten_kota, day, new_rows, CAST(rows AS BIGINT) AS rows, CAST(good AS BIGINT) AS good,
+       good / rows * 100 AS persentase_baik
+FROM r
+"""
