@@ -3,10 +3,11 @@ keeps only its most recently loaded row.
 
 The merge is a "latest row wins" reduction with a total order, so it is
 associative and commutative: the result does not depend on how rows are
-split into batches or in which order batches arrive. Each batch writes a new
-version of the table (old version + batch, reduced per key); a replayed
-batch rewrites its own version from the same inputs, so rerunning a merged
-batch changes nothing.
+split into batches or in which order batches arrive. Keys are hashed into
+buckets; a batch writes a new version only of the buckets its keys touch
+(their previous rows + the batch, reduced per key), and readers take each
+bucket's newest complete version. A replayed batch rewrites its own version
+from the same inputs, so rerunning a merged batch changes nothing.
 """
 
 from __future__ import annotations
@@ -39,34 +40,68 @@ def prepare(bronze: DataFrame) -> DataFrame:
     return cleaned.where(F.col("npsn").isNotNull() & F.col("kode_indikator").isNotNull())
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+# Key buckets: a batch rewrites only the buckets its keys fall into.
+BUCKETS = 64
+
+
+def bucket_of() -> F.Column:
+    return F.pmod(F.xxhash64(*KEY), F.lit(BUCKETS)).cast("int")
+
+
+def _fs(spark: SparkSession, root: str):
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return jvm, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def _versions(spark: SparkSession, root: str) -> dict[int, list[int]]:
+    """Complete versions (batch ids with a success marker) -> their buckets."""
+    jvm, fs, path = _fs(spark, root)
     if not fs.exists(path):
-        return []
-    found = []
+        return {}
+    found = {}
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name[2:]))
-    return sorted(found)
-
-
-def read_merged(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
-    """The merged table as of the latest complete version (before ``before``)."""
-    versions = [v for v in _versions(spark, root) if before is None or v < before]
-    if not versions:
+        if not name.startswith("v=") or not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        found[int(name[2:])] = [int(b.getPath().getName()[len("bucket="):]) for b in fs.listStatus(status.getPath())
+                                if b.getPath().getName().startswith("bucket=")]
+    return found
+
+
+def _current_paths(spark: SparkSession, root: str, before: int | None = None) -> dict[int, str]:
+    """For every bucket, the folder of its newest complete version."""
+    latest: dict[int, int] = {}
+    for version, buckets in sorted(_versions(spark, root).items()):
+        if before is not None and version >= before:
+            continue
+        for b in buckets:
+            latest[b] = version
+    return {b: f"{root}/v={v}/bucket={b}" for b, v in latest.items()}
+
+
+def read_merged(spark: SparkSession, root: str, before: int | None = None,
+                buckets: list[int] | None = None) -> DataFrame:
+    """The merged table: each bucket as of its newest complete version
+    (before ``before``), optionally only some buckets."""
+    paths = _current_paths(spark, root, before)
+    chosen = [p for b, p in sorted(paths.items()) if buckets is None or b in buckets]
+    if not chosen:
         return spark.createDataFrame([], BRONZE_SCHEMA)
-    return spark.read.schema(BRONZE_SCHEMA).parquet(f"{root}/v={versions[-1]}").select(*COLUMNS)
+    return spark.read.schema(BRONZE_SCHEMA).parquet(*chosen).select(*COLUMNS)
 
 
 def merge_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Merge one bronze batch into the keyed table as version ``batch_id``."""
+    """Merge one bronze batch as version ``batch_id`` of the buckets it touches."""
     spark = batch.sparkSession
-    current = read_merged(spark, root, before=batch_id)
-    merged = latest_rows(current.unionByName(latest_rows(prepare(batch))))
-    merged.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+    best = latest_rows(prepare(batch)).withColumn("bucket", bucket_of()).persist()
+    try:
+        touched = [r["bucket"] for r in best.select("bucket").distinct().collect()]  # at most BUCKETS
+        current = read_merged(spark, root, before=batch_id, buckets=touched)
+        merged = latest_rows(current.unionByName(best.drop("bucket"))).withColumn("bucket", bucket_of())
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/v={batch_id}")
+    finally:
+        best.unpersist()
 
 
 def upsert_silver_latest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -92,3 +92,16 @@ def test_incremental_ingest_equals_current_bronze(spark, request, folder):
     base = request.getfixturevalue(folder)
     got = workbook_stream.incremental_workbook_ingest(spark, base)
     assert_same(got, base, workbook_stream.INCREMENTAL_WORKBOOK_INGEST_SQL)
+
+
+def test_merge_is_order_free_and_replay_safe(spark, sf001):
+    rows = spark.read.parquet(os.path.join(sf001, "bronze_rows.parquet"))
+    days = F.dayofyear("loaded_at")
+    # Made-up arrival order for the test: the latest days arrive first.
+    parts = [rows.where(days % 3 == k) for k in (2, 0, 1)]
+    root = tempfile.mkdtemp(prefix="merge-") + "/table"
+    for batch_id, part in enumerate(parts):
+        merge.merge_batch(part, batch_id, root)
+    merge.merge_batch(parts[1], 1, root)
+    want = sql_rows(sf001, merge.UPSERT_SILVER_LATEST_SQL)
+    assert spark_rows(merge.read_merged(spark, root)) == want
