@@ -26,14 +26,31 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int =
             .parquet(base_dir))
 
 
+# Bumped whenever a job's state or output layout changes, so a new layout
+# never resumes from an old checkpoint.
+STATE_LAYOUT = "2"
+
+
+def _source_signature(spark: SparkSession, source: str) -> str:
+    """Path, size and modification time of the source files."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(source)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return source
+    status = fs.getFileStatus(path)
+    return f"{source}|{status.getLen()}|{status.getModificationTime()}"
+
+
 def stream_root(spark: SparkSession, job: str, source: str) -> str:
     """Output and checkpoint folder of a streaming job over one source.
 
-    Keyed by the source location, so rerunning on the same source resumes
-    from its checkpoint and a different source never mixes with its state.
+    Keyed by the source (location, size, modification time) and the state
+    layout, so rerunning on the same source resumes from its checkpoint while
+    a different or rewritten source never mixes with earlier state.
     """
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    return output_path(spark, "streams", job, digest)
+    digest = hashlib.sha1(_source_signature(spark, source).encode("utf-8")).hexdigest()[:16]
+    return output_path(spark, "streams", f"{job}-v{STATE_LAYOUT}", digest)
 
 
 def run_to_end(writer, checkpoint: str) -> None:

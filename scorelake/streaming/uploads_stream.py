@@ -20,20 +20,29 @@ COUNTS_SCHEMA = T.StructType([T.StructField("upload_id", T.LongType()), T.Struct
                               T.StructField("blank", T.LongType())])
 
 
+# Upload buckets of the line log: a batch reads back only its buckets.
+UPLOAD_BUCKETS = 64
+LINES_LOG_SCHEMA = T.StructType(list(UPLOAD_LINES_SCHEMA.fields) + [T.StructField("bucket", T.IntegerType())])
+
+
 def validate_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Land and quarantine the records of every upload touched by a batch.
 
-    Lines are kept in a per-batch log; an upload's records are re-parsed
-    from all its lines seen so far, so a record split across batches is
-    still assembled whole. Outputs are per batch; the latest batch that
-    touched an upload holds its current result.
+    Lines are kept in a per-batch log partitioned by upload bucket; an
+    upload's records are re-parsed from all its lines seen so far (only the
+    touched buckets are read), so a record split across batches is still
+    assembled whole. The latest batch that touched an upload holds its
+    current result.
     """
     spark = batch.sparkSession
-    write_batch(batch, f"{root}/lines", batch_id)
-    touched = spark.read.schema(UPLOAD_LINES_SCHEMA).parquet(f"{root}/lines/batch_id={batch_id}") \
-        .select("upload_id").distinct()
-    lines = read_log(spark, f"{root}/lines", UPLOAD_LINES_SCHEMA).drop("batch_id") \
-        .join(touched, "upload_id", "left_semi")
+    bucket = F.pmod(F.col("upload_id"), F.lit(UPLOAD_BUCKETS)).cast("int")
+    batch.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket") \
+        .parquet(f"{root}/lines/batch_id={batch_id}")
+    mine = spark.read.schema(LINES_LOG_SCHEMA).parquet(f"{root}/lines/batch_id={batch_id}")
+    touched = mine.select("upload_id").distinct()
+    buckets = [r["bucket"] for r in mine.select("bucket").distinct().collect()]  # at most UPLOAD_BUCKETS
+    lines = (read_log(spark, f"{root}/lines", LINES_LOG_SCHEMA).where(F.col("bucket").isin(*buckets))
+             .drop("batch_id", "bucket").join(touched, "upload_id", "left_semi"))
     write_batch(landed_records(lines), f"{root}/landed", batch_id)
     write_batch(quarantined_records(lines), f"{root}/quarantine", batch_id)
     write_batch(validation_counts(lines), f"{root}/counts", batch_id)
