@@ -112,14 +112,12 @@ def failed_sheets(cells: DataFrame, profile: Profile = DEFAULT_PROFILE, headers:
     headers = resolve_headers(cells, profile) if headers is None else headers
     numeric = strip_unicode(F.coalesce(F.col("upper"), F.lit(""))).rlike(r"^[0-9]+$") | \
         strip_unicode(F.coalesce(F.col("lower"), F.lit(""))).rlike(r"^[0-9]+$")
-    resolved = headers.where(F.col("has_lower") & F.col("lower_present"))
-    collisions = (resolved.groupBy(*SHEET, "is_value", "indikator", "column_name")
-                  .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-                  .select(*SHEET).distinct().withColumn("collision", F.lit(True)))
+    # Resolved names of the columns that load; two equal names collide.
+    name = F.when(F.col("has_lower") & F.col("lower_present"), F.struct("is_value", "indikator", "column_name"))
     sheets = (headers.groupBy(*SHEET)
               .agg(F.max("has_upper").alias("has_upper"), F.max(F.col("has_lower").cast("int")).alias("has_lower"),
-                   F.max(numeric.cast("int")).alias("numeric"))
-              .join(collisions, SHEET, "left"))
+                   F.max(numeric.cast("int")).alias("numeric"),
+                   (F.count(name) > F.countDistinct(name)).alias("collision")))
     if include_headerless:
         all_sheets = exclude_sheets(cells, profile).select(*SHEET).distinct()
         sheets = all_sheets.join(sheets, SHEET, "left")
