@@ -152,17 +152,20 @@ def materialize_headers(headers: DataFrame) -> DataFrame:
     return headers
 
 
-def prepare_sheets(cells: DataFrame, profile: Profile = DEFAULT_PROFILE) -> tuple[DataFrame, DataFrame]:
-    """Resolve every sheet's headers once: returns the materialised headers
-    of loadable sheets and the failing sheets with their reasons (sheets
-    without header rows included, for the report)."""
+def prepare_sheets(cells: DataFrame, profile: Profile = DEFAULT_PROFILE) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """Resolve every sheet's headers once.
+
+    Returns the materialised headers of loadable sheets, the failing sheets
+    with their reasons (sheets without header rows included, for the
+    report), and the persisted tables to release once the caller is done.
+    """
     usable = exclude_sheets(cells, profile)
     resolved = materialize_headers(resolve_headers(usable, profile))
     with_header = failed_sheets(usable, profile, headers=resolved, include_headerless=False)
     headers = materialize_headers(
         resolved.where(F.col("has_lower") & F.col("lower_present")).join(with_header, SHEET, "left_anti")
         .select(*SHEET, "col_idx", "is_value", "indikator", "column_name"))
-    return headers, failed_sheets(usable, profile, headers=resolved)
+    return headers, failed_sheets(usable, profile, headers=resolved), [resolved, headers]
 
 
 # --------------------------------------------------------------- values
@@ -222,7 +225,7 @@ def to_bronze(cells: DataFrame, profile: Profile = DEFAULT_PROFILE, keep: Sequen
 
     cells = exclude_sheets(cells, profile)
     if headers is None:
-        headers = materialize_headers(sheet_headers(cells, profile))
+        headers = sheet_headers(cells, profile)
     id_counts = (headers.where(~F.col("is_value")).groupBy(*SHEET).agg(F.count(F.lit(1)).alias("id_columns")))
     metric = F.col("column_name")
     for old, new in profile.renames:

@@ -372,7 +372,6 @@ def district_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     from scorelake.functions.text import clean_key
     from scorelake.functions.time import utc_day
-    from scorelake.operators.clean import conform_text_columns
     from scorelake.profile import BRONZE_TEXT_COLUMNS
     from scorelake.sources.tables import read_bronze_rows
 

@@ -166,24 +166,36 @@ def write_bronze(bronze: DataFrame, path: str) -> DataFrame:
     return bronze.sparkSession.read.schema(bronze.schema).parquet(path)
 
 
-def current_bronze(spark: SparkSession, base_dir: str, report_path: str | None = None) -> DataFrame:
-    """Bronze of the current workbooks. Failing sheets are skipped whole and
+def current_bronze(spark: SparkSession, base_dir: str,
+                   report_path: str | None = None) -> tuple[DataFrame, list[DataFrame]]:
+    """Bronze of the current workbooks, and the persisted header tables to
+    release after bronze is written. Failing sheets are skipped whole and
     written to ``report_path`` (a table beside bronze), with their count logged."""
     cells = reshape.exclude_sheets(current_cells(spark, base_dir))
-    headers, failed = reshape.prepare_sheets(cells)
+    headers, failed, cached = reshape.prepare_sheets(cells)
     if report_path is not None:
         failed.write.mode("overwrite").parquet(report_path)
         failed = spark.read.schema(failed.schema).parquet(report_path)
     log.warning("sheets skipped as unreadable: %d", failed.count())
-    return reshape.to_bronze(cells, headers=headers)
+    return reshape.to_bronze(cells, headers=headers), cached
+
+
+def write_current_bronze(spark: SparkSession, base_dir: str, path: str, report_path: str) -> DataFrame:
+    """Reshape the current workbooks and replace bronze at ``path``."""
+    bronze, cached = current_bronze(spark, base_dir, report_path)
+    try:
+        return write_bronze(bronze, path)
+    finally:
+        for df in cached:
+            df.unpersist()
 
 
 def workbook_to_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current workbooks' province sheets to one long bronze table, written
     to the bronze layer; failing sheets are reported and skipped."""
     from scorelake.workspace import output_path
-    return write_bronze(current_bronze(spark, base_dir, output_path(spark, "bronze", "failed_sheets")),
-                        output_path(spark, "bronze", "workbook_rows"))
+    return write_current_bronze(spark, base_dir, output_path(spark, "bronze", "workbook_rows"),
+                                output_path(spark, "bronze", "failed_sheets"))
 
 
 BRONZE_COLUMNS_SQL = ("provinsi, kabupaten_kota, jenis_satuan_pendidikan, npsn, nama_satuan_pendidikan, "
@@ -323,7 +335,7 @@ SHEET_PREVIEW_SQL = (f"WITH {CURRENT_HEADERS_CTE}, {BRONZE_CTE} SELECT {BRONZE_C
                               "('metadata', 'referensi', 'cover', 'nasional'))", _PREVIEW_CUR))
 
 
-_MART_COUNTS_SQL = """
+MART_ROW_COUNTS_SQL = """
 SELECT 'label_distribution' AS layer, count(*) AS rows
 FROM (SELECT DISTINCT provinsi, jenis_satuan_pendidikan, label_capaian FROM silver)
 UNION ALL SELECT 'critical_issues', count(*)
