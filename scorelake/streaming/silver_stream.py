@@ -80,41 +80,55 @@ ALERT_SCHEMA = T.StructType([T.StructField("provinsi", T.StringType()),
                              T.StructField("alert_at", T.TimestampType())])
 
 
-def alert_batch(batch: DataFrame, batch_id: int, root: str, threshold: int) -> None:
-    """Process one batch of bronze for threshold alerts.
-
-    Each distinct row counts from its earliest copy. Rows already seen in
-    earlier batches are removed with a null-safe anti-join on the ten
-    columns; new bad rows are counted per district and load time, added to
-    the district's running count, and a district alerts at the first load
-    time at which its count reaches the threshold.
+def first_loads(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Stage one: reduce a bronze batch to one row per distinct row with its
+    earliest load time in the batch, appended to the stage-one folder.
+
+    A replayed batch may append its rows again; stage two drops them as
+    already seen, so the replay changes nothing.
     """
-    spark = batch.sparkSession
     firsts = batch.groupBy(*TEXT).agg(F.min("loaded_at").alias("first_at"))
-    seen = read_log(spark, f"{root}/seen", SEEN_SCHEMA, before=batch_id).select(*TEXT)
-    same = [firsts[c].eqNullSafe(seen[c]) for c in TEXT]
-    new = firsts.join(seen, same, "left_anti")
-    # The batch's new rows are written once and read back, so later steps
-    # neither recompute the batch nor see its own rows as already seen.
-    write_batch(new, f"{root}/seen", batch_id)
-    new = spark.read.schema(SEEN_SCHEMA).parquet(f"{root}/seen/batch_id={batch_id}")
+    firsts.write.mode("append").parquet(f"{root}/firsts")
+
+
+def count_new_rows(new: DataFrame, batch_id: int, root: str, threshold: int) -> None:
+    """Stage two, per batch of rows never seen before: add the bad ones to
+    their district's running count and alert at the first load time at which
+    the count reaches the threshold."""
+    spark = new.sparkSession
     bad = _clean(new).where(is_bad())
     per_time = bad.groupBy(*DISTRICT, "first_at").agg(F.count(F.lit(1)).alias("n"))
     before = latest_per_key(read_log(spark, f"{root}/state", STATE_SCHEMA, before=batch_id), DISTRICT)
     running = Window.partitionBy(*DISTRICT).orderBy("first_at").rowsBetween(Window.unboundedPreceding, 0)
     scan = (per_time.join(before, DISTRICT, "left")
             .withColumn("prev", F.coalesce(F.col("bad_rows"), F.lit(0)))
-            .withColumn("cum", F.col("prev") + F.sum("n").over(running)))
-    crossed = scan.where((F.col("prev") < threshold) & (F.col("cum") >= threshold))
-    alerts = crossed.groupBy(*DISTRICT).agg(F.min("first_at").alias("alert_at"))
-    write_batch(alerts, f"{root}/alerts", batch_id)
-    totals = scan.groupBy(*DISTRICT).agg(F.max("cum").alias("bad_rows"))
-    write_batch(totals, f"{root}/state", batch_id)
+            .withColumn("cum", F.col("prev") + F.sum("n").over(running))).persist()
+    try:
+        crossed = scan.where((F.col("prev") < threshold) & (F.col("cum") >= threshold))
+        write_batch(crossed.groupBy(*DISTRICT).agg(F.min("first_at").alias("alert_at")), f"{root}/alerts", batch_id)
+        write_batch(scan.groupBy(*DISTRICT).agg(F.max("cum").alias("bad_rows")), f"{root}/state", batch_id)
+    finally:
+        scan.unpersist()
 
 
 def stream_alerts(bronze_stream: DataFrame, root: str, threshold: int) -> None:
-    writer = bronze_stream.writeStream.foreachBatch(lambda df, bid: alert_batch(df, bid, root, threshold))
-    run_to_end(writer, f"{root}/_checkpoint")
+    """Critical-issue alerts as two chained streams.
+
+    Stage one keeps, per batch, each distinct row once with its earliest load
+    time. Stage two reads those rows one file per trigger (rows are distinct
+    within a file, and files arrive in load order), drops rows already seen
+    with Structured Streaming's keyed deduplication state, and counts the
+    new ones per district. Seen rows live in the state store, so a batch
+    costs lookups for its own rows, not a pass over all earlier rows.
+    """
+    spark = bronze_stream.sparkSession
+    run_to_end(bronze_stream.writeStream.foreachBatch(lambda df, bid: first_loads(df, bid, root)),
+               f"{root}/_checkpoint_firsts")
+    firsts = (spark.readStream.schema(SEEN_SCHEMA).option("maxFilesPerTrigger", 1)
+              .parquet(f"{root}/firsts"))
+    new = firsts.dropDuplicates(TEXT)
+    run_to_end(new.writeStream.foreachBatch(lambda df, bid: count_new_rows(df, bid, root, threshold)),
+               f"{root}/_checkpoint_alerts")
 
 
 def stream_critical_issue_alerts(spark: SparkSession, base_dir: str, threshold: int = 100) -> DataFrame:

@@ -105,3 +105,18 @@ def test_merge_is_order_free_and_replay_safe(spark, sf001):
     merge.merge_batch(parts[1], 1, root)
     want = sql_rows(sf001, merge.UPSERT_SILVER_LATEST_SQL)
     assert spark_rows(merge.read_merged(spark, root)) == want
+
+
+def test_alerts_over_several_batches(spark, sf001):
+    arrivals = _split_by_day(spark, sf001, "bronze_rows", "loaded_at", 4)
+    from scorelake.streaming import common
+    stream = (spark.readStream.schema(common.SCHEMAS["bronze_rows"]).option("maxFilesPerTrigger", 1)
+              .parquet(arrivals))
+    root = tempfile.mkdtemp(prefix="alerts-")
+    silver_stream.stream_alerts(stream, root, threshold=5)
+    alerts = common.read_log(spark, f"{root}/alerts", silver_stream.ALERT_SCHEMA).drop("batch_id")
+    final = common.latest_per_key(common.read_log(spark, f"{root}/state", silver_stream.STATE_SCHEMA),
+                                  ["provinsi", "kabupaten_kota"])
+    got = spark_rows(alerts.join(final, ["provinsi", "kabupaten_kota"]))
+    want = sql_rows(sf001, silver_stream.STREAM_CRITICAL_ISSUE_ALERTS_SQL.replace(">= 100", ">= 5"))
+    assert got == want and len(got) > 0
