@@ -410,3 +410,42 @@ SELECT provinsi, kabupaten_kota, day, new_rows, CAST(rows AS BIGINT) AS rows, CA
        good / rows * 100 AS persentase_baik
 FROM r
 """
+
+
+def label_drift_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC load day and indicator code, each cleaned label's share of the
+    silver rows first loaded that day, to spot changes in how labels are
+    assigned between deliveries.
+
+    A distinct bronze row belongs to the day of its earliest copy; rows are
+    counted per (day, code, label) and divided by the (day, code) total with
+    a window over those aggregated rows.
+    """
+    from scorelake.functions.text import clean_key
+    from scorelake.functions.time import utc_day
+    from scorelake.profile import BRONZE_TEXT_COLUMNS
+    from scorelake.sources.tables import read_bronze_rows
+
+    cols = list(BRONZE_TEXT_COLUMNS)
+    firsts = read_bronze_rows(spark, base_dir).groupBy(*cols).agg(F.min("loaded_at").alias("first_at"))
+    rows = (firsts.where(clean_key("provinsi") != F.lit("tidak diketahui"))
+            .select(utc_day("first_at").alias("day"), "kode_indikator",
+                    clean_key("label_capaian").alias("label_capaian")))
+    counts = rows.groupBy("day", "kode_indikator", "label_capaian").agg(F.count(F.lit(1)).alias("rows"))
+    per_code = Window.partitionBy("day", "kode_indikator")
+    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(per_code))
+
+
+LABEL_DRIFT_BY_DAY_SQL = """
+WITH firsts AS (
+  SELECT provinsi, kode_indikator, label_capaian, min(loaded_at) AS first_at
+  FROM bronze_rows
+  GROUP BY provinsi, kabupaten_kota, jenis_satuan_pendidikan, npsn, nama_satuan_pendidikan, indikator,
+           kode_indikator, label_capaian, nilai_capaian, perubahan_capaian),
+c AS (SELECT CAST(first_at AT TIME ZONE 'UTC' AS DATE) AS day, kode_indikator,
+             coalesce(nullif(lower(trim(label_capaian, ' ')), ''), 'tidak diketahui') AS label_capaian
+      FROM firsts WHERE coalesce(nullif(lower(trim(provinsi, ' ')), ''), 'tidak diketahui') <> 'tidak diketahui')
+SELECT day, kode_indikator, label_capaian, count(*) AS rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY day, kode_indikator) AS share
+FROM c GROUP BY day, kode_indikator, label_capaian
+"""

@@ -7,7 +7,7 @@ ANALYSIS = ["label_crosstab_cube", "performance_rollup", "change_direction_summa
             "label_share_by_indicator", "schools_most_critical", "district_school_coverage",
             "percent_good_histogram", "label_score_ranges", "top_bottom_regions", "red_label_ranking",
             "school_type_performance", "indicator_critical_share", "province_performance_rank",
-            "district_inequality_index", "indicator_gap_within_province", "district_trend"]
+            "district_inequality_index", "indicator_gap_within_province", "district_trend", "label_drift_by_day"]
 AUDIT = ["label_vocabulary_audit", "district_name_variants", "case_duplicate_inflation",
          "silver_rows_per_province", "bronze_null_profile", "daily_load_volume"]
 CASES = [(analysis, n) for n in ANALYSIS] + [(audit, n) for n in AUDIT]
