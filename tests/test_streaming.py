@@ -120,3 +120,28 @@ def test_alerts_over_several_batches(spark, sf001):
     got = spark_rows(alerts.join(final, ["provinsi", "kabupaten_kota"]))
     want = sql_rows(sf001, silver_stream.STREAM_CRITICAL_ISSUE_ALERTS_SQL.replace(">= 100", ">= 5"))
     assert got == want and len(got) > 0
+
+
+def test_region_mart_over_several_batches(spark, sf001):
+    from scorelake.streaming import common
+    arrivals = _split_by_day(spark, sf001, "bronze_rows", "loaded_at", 4)
+    stream = (spark.readStream.schema(common.SCHEMAS["bronze_rows"]).option("maxFilesPerTrigger", 1)
+              .parquet(arrivals))
+    root = tempfile.mkdtemp(prefix="mart-")
+    silver_stream.stream_performance(stream, root + "/mart", root + "/cp")
+    mart = common.latest_per_key(common.read_log(spark, root + "/mart", silver_stream.MART_SCHEMA),
+                                 ["provinsi", "kabupaten_kota"])
+    assert_same(mart.select(*silver_stream.MART_SCHEMA.fieldNames()), sf001, gold.REGION_PERFORMANCE_SQL)
+
+
+def test_late_uploads_over_several_batches(spark, odd):
+    from scorelake.streaming import common
+    arrivals = _split_by_day(spark, odd, "workbook_files", "uploaded_at", 2)
+    stream = (spark.readStream.schema(common.SCHEMAS["workbook_files"]).option("maxFilesPerTrigger", 1)
+              .parquet(arrivals))
+    root = tempfile.mkdtemp(prefix="late-")
+    common.run_to_end(stream.writeStream.foreachBatch(
+        lambda df, bid: uploads_stream.count_batch(df, bid, root, 7)), root + "/cp")
+    got = (common.read_log(spark, root + "/counts", uploads_stream.DAY_SCHEMA).groupBy("day")
+           .agg(F.sum("uploads").cast("bigint").alias("uploads"), F.sum("late").cast("bigint").alias("late")))
+    assert_same(got, odd, uploads_stream.WINDOWED_UPLOADS_PER_DAY_SQL)
