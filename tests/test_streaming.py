@@ -145,3 +145,28 @@ def test_late_uploads_over_several_batches(spark, odd):
     got = (common.read_log(spark, root + "/counts", uploads_stream.DAY_SCHEMA).groupBy("day")
            .agg(F.sum("uploads").cast("bigint").alias("uploads"), F.sum("late").cast("bigint").alias("late")))
     assert_same(got, odd, uploads_stream.WINDOWED_UPLOADS_PER_DAY_SQL)
+
+
+def test_upload_validation_over_several_batches(spark, odd):
+    from scorelake.streaming import common
+    arrivals = _split_by_day(spark, odd, "upload_lines", "received_at", 2)
+    stream = (spark.readStream.schema(common.SCHEMAS["upload_lines"]).option("maxFilesPerTrigger", 1)
+              .parquet(arrivals))
+    root = tempfile.mkdtemp(prefix="validate-")
+    common.run_to_end(stream.writeStream.foreachBatch(
+        lambda df, bid: uploads_stream.validate_batch(df, bid, root)), root + "/cp")
+    got = common.latest_per_key(common.read_log(spark, root + "/counts", uploads_stream.COUNTS_SCHEMA), ["upload_id"])
+    assert spark_rows(got) == spark_rows(uploads.validation_counts(uploads.read_upload_lines(spark, odd)))
+
+
+def test_incremental_ingest_over_several_batches(spark, sf001):
+    from scorelake.sources.tables import read_workbook_cells
+    from scorelake.streaming import common
+    arrivals = _split_by_day(spark, sf001, "workbook_files", "uploaded_at", 3)
+    stream = (spark.readStream.schema(common.SCHEMAS["workbook_files"]).option("maxFilesPerTrigger", 1)
+              .parquet(arrivals))
+    root = tempfile.mkdtemp(prefix="ingest-")
+    cells = read_workbook_cells(spark, sf001)
+    common.run_to_end(stream.writeStream.foreachBatch(
+        lambda df, bid: workbook_stream.ingest_batch(df, bid, root, cells)), root + "/cp")
+    assert_same(workbook_stream.current_rows(spark, root), sf001, workbook_stream.INCREMENTAL_WORKBOOK_INGEST_SQL)
