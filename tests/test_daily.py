@@ -15,3 +15,24 @@ def test_rerun_gives_identical_marts(spark, sf001):
     first = sorted(daily.daily_scorecard_run(spark, sf001).collect())
     second = sorted(daily.daily_scorecard_run(spark, sf001).collect())
     assert first == second
+
+
+def test_csv_round_trip_keeps_awkward_values(spark):
+    import datetime as dt
+    import tempfile
+
+    from scorelake.plans.daily import EXPORT_NULL_MARKER
+    from scorelake.sinks import write_csv
+    from scorelake.sinks.writers import CSV_WRITE_OPTIONS
+    from scorelake.sources import read_csv
+    # Made-up rows for the test, one awkward value per column.
+    ts = dt.datetime(2025, 3, 1, 4, 46, 40, 123456)
+    rows = [('say "hi"', "a,b", "line1\nline2", "  padded  ", "\ttab ", "", None, '"', ",", "x", ts),
+            (None, "", " ", "'", "\r\n", "é ü", "#comment", "NULL", "\\N", "-", ts)]
+    schema = ", ".join(f"c{i} string" for i in range(10)) + ", loaded_at timestamp"
+    df = spark.createDataFrame(rows, schema)
+    path = tempfile.mkdtemp(prefix="csv-") + "/out"
+    write_csv(df, path)
+    back = read_csv(spark, path, schema=df.schema, null_value=EXPORT_NULL_MARKER, emptyValue="",
+                    timestampFormat=CSV_WRITE_OPTIONS["timestampFormat"])
+    assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
