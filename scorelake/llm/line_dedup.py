@@ -65,30 +65,43 @@ def edit_distance(left: Column, right: Column, limit: int) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.length(right) - 1), start, step, lambda done: done["edits"])
 
 
-def segments(line: Column, parts: int) -> Column:
+def _cuts(line: Column, parts: int) -> list[tuple[Column, Column, Column, bool]]:
     """For each of ``parts`` segments of a line, a key of all that lies outside
-    it, and the segment. ``own``: cut for the line's own length; otherwise cut
-    as a line one character shorter, where one segment is longer by one."""
-    def cut(shorter: int, k: int) -> Column:
+    it, and the characters before and after it. The last value is true where the
+    line is cut for its own length; otherwise it is cut as a line one character
+    shorter, and the segment is longer by one."""
+    found = []
+    for shorter in (0, 1):
         size = F.length(line) - shorter
-        before, after = F.floor(size * k / parts).cast("int"), (size - F.floor(size * (k + 1) / parts)).cast("int")
-        return F.struct(F.xxhash64(size, F.lit(k), F.left(line, before), F.right(line, after)).alias("key"), F.lit(not shorter).alias("own"),
-                        F.substring(line, before + 1, F.length(line) - before - after).alias("piece"))
-    return F.array(*[cut(shorter, k) for shorter in (0, 1) for k in range(parts)])
+        for k in range(parts):
+            before, after = F.floor(size * k / parts).cast("int"), (size - F.floor(size * (k + 1) / parts)).cast("int")
+            outside = [F.left(line, before)] * (k > 0) + [F.right(line, after)] * (k < parts - 1)
+            found.append((F.xxhash64(size, F.lit(k), *outside), before, after, not shorter))
+    return found
+
+
+def _one_edit(left: Column, right: Column) -> Column:
+    """Whether two strings are one edit apart at most. One edit leaves the first
+    or the last half alone, which is checked first."""
+    half = F.floor(F.least(F.length(left), F.length(right)) / 2).cast("int")
+    return ((F.left(left, half) == F.left(right, half)) | (F.right(left, half) == F.right(right, half))) & (edit_distance(left, right, 1) <= 1)
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of ids of lines that are one edit apart, both ways.
     ``lines`` has ``line_id`` and ``line`` and may repeat lines."""
-    keys = lines.select("line_id", F.explode(F.transform(segments(F.col("line"), 2), lambda s: s["key"])).alias("key"))
+    keys = lines.select("line_id", F.explode(F.array(*[key for key, *_ in _cuts(F.col("line"), 2)])).alias("key"))
     shared = keys.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low <> high").select("key")
     likely = keys.join(shared, "key", "left_semi").select("line_id").distinct()
     texts = lines.join(likely, "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line")).checkpoint()
-    pieces = texts.select("line_id", F.inline(segments(F.col("line"), PIECES)))
+    line = F.col("line")
+    pieces = texts.select("line_id", F.inline(F.array(*[
+        F.struct(key.alias("key"), F.lit(own).alias("own"), F.substring(line, before + 1, F.length(line) - before - after).alias("piece"))
+        for key, before, after, own in _cuts(line, PIECES)])))
     owners = pieces.where("own").select("key", F.col("line_id").alias("a"), F.col("piece").alias("piece_a"))
     others = pieces.select("key", "own", F.col("line_id").alias("b"), F.col("piece").alias("piece_b"))
     near = (owners.join(others, "key").where("a <> b and (not own or a < b)")
-            .where(edit_distance(F.col("piece_a"), F.col("piece_b"), 1) <= 1).select("a", "b").distinct().checkpoint())
+            .where(_one_edit(F.col("piece_a"), F.col("piece_b"))).select("a", "b").distinct().checkpoint())
     return near.union(near.select("b", "a")).distinct()
 
 
@@ -97,7 +110,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     ``inner``: places of lines that an earlier line of it repeats, ``copied``:
     first places, with lengths, of lines that an earlier document has."""
     found = docs.select("doc_id", tables.text_key(F.col("text")).alias("text_key"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    found = found.where((F.length("line") >= min_chars) & F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("line_id", F.xxhash64("line"))
+    found = found.where(F.length("line") >= min_chars).withColumn("line_id", F.xxhash64("line"))
     places = found.select("line_id", F.struct("doc_id", "text_key", "at").alias("place"), F.length("line").alias("length"))
     first = places.groupBy("line_id").agg(F.min("place").alias("place"), F.count("*").alias("n"))
     links = similar_lines(found.select("line_id", "line"))
