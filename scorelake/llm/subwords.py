@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from scorelake.llm import tables
 from scorelake.llm.token_counts import load_model
 
-# Characters whose suffixes are sorted at once, and words a worker remembers.
+# Characters of text that are cut into words at once, characters whose suffixes
+# are sorted at once, and words a worker remembers.
+TEXT_CHARS = 6_000_000
 CHUNK_CHARS = 400_000
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 
 
 class Codec:
@@ -150,6 +152,16 @@ class Codec:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of each text; none for an empty or null one."""
+        out, start, size = [], 0, 0
+        for k, text in enumerate(texts):
+            size += len(text or "")
+            if size >= TEXT_CHARS or k == len(texts) - 1:
+                out += self._encode_texts(texts[start:k + 1])
+                start, size = k + 1, 0
+        return out
+
+    def _encode_texts(self, texts: list[str | None]) -> list[np.ndarray]:
+        # A word begins with all spaces before it; the text itself with one more.
         cut = [f"▁{text}".replace(" ", "▁").replace("▁", " ▁").replace("▁ ▁", "▁▁").replace("▁ ▁", "▁▁").split(" ") if text else [] for text in texts]
         new = {word for words in cut for word in words} - self._words.keys()
         if len(self._words) + len(new) > CACHED_WORDS:
