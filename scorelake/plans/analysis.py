@@ -107,24 +107,18 @@ FROM d GROUP BY ALL
 """
 
 
-def exact_mean(c: str) -> F.Column:
-    """Mean whose sum is exact: values are summed as decimals (scale 6) and
-    divided once, so the result does not depend on summation order."""
-    return (F.sum(F.col(c).cast("decimal(38,6)")).cast("double") / F.count(c)).alias("mean")
-
-
 def score_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count, mean, min, max and sample deviation of numeric scores per
     province and indicator code."""
     return (_scored(spark, base_dir).groupBy("provinsi", "kode_indikator")
             .agg(F.count(F.lit(1)).alias("rows"), F.count("score").alias("scored"),
-                 exact_mean("score"), F.min("score").alias("min_score"),
+                 F.avg("score").alias("mean"), F.min("score").alias("min_score"),
                  F.max("score").alias("max_score"), F.stddev_samp("score").alias("stddev")))
 
 
 SCORE_STATISTICS_SQL = f"""{SCORED_CTE}
 SELECT provinsi, kode_indikator, count(*) AS rows, count(score) AS scored,
-       CAST(sum(CAST(score AS DECIMAL(38, 6))) AS DOUBLE) / count(score) AS mean,
+       avg(score) AS mean,
        min(score) AS min_score, max(score) AS max_score, stddev_samp(score) AS stddev
 FROM scored GROUP BY ALL
 """
@@ -209,12 +203,12 @@ def label_score_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
             .where(F.col("score").isNotNull() & F.col("kode_indikator").isNotNull())
             .groupBy("kode_indikator", "label_capaian")
             .agg(F.count(F.lit(1)).alias("rows"), F.min("score").alias("min_score"),
-                 F.max("score").alias("max_score"), exact_mean("score")))
+                 F.max("score").alias("max_score"), F.avg("score").alias("mean")))
 
 
 LABEL_SCORE_RANGES_SQL = f"""{SCORED_CTE}
 SELECT kode_indikator, label_capaian, count(*) AS rows, min(score) AS min_score,
-       max(score) AS max_score, CAST(sum(CAST(score AS DECIMAL(38, 6))) AS DOUBLE) / count(score) AS mean
+       max(score) AS max_score, avg(score) AS mean
 FROM scored WHERE score IS NOT NULL AND kode_indikator IS NOT NULL GROUP BY ALL
 """
 

@@ -166,25 +166,19 @@ def write_bronze(bronze: DataFrame, path: str) -> DataFrame:
     return bronze.sparkSession.read.schema(bronze.schema).parquet(path)
 
 
-def current_bronze(spark: SparkSession, base_dir: str,
-                   report_path: str | None = None) -> tuple[DataFrame, list[DataFrame]]:
-    """Bronze of the current workbooks, and the persisted header tables to
-    release after bronze is written. Failing sheets are skipped whole and
-    written to ``report_path`` (a table beside bronze), with their count logged."""
+def write_current_bronze(spark: SparkSession, base_dir: str, path: str, report_path: str) -> DataFrame:
+    """Reshape the current workbooks and replace bronze at ``path``.
+
+    Failing sheets are skipped whole and listed at ``report_path``. Bronze comes
+    first: without any row it raises, and both earlier tables stay as they were.
+    """
     cells = reshape.exclude_sheets(current_cells(spark, base_dir))
     headers, failed, cached = reshape.prepare_sheets(cells)
-    if report_path is not None:
-        failed.write.mode("overwrite").parquet(report_path)
-        failed = spark.read.schema(failed.schema).parquet(report_path)
-    log.warning("sheets skipped as unreadable: %d", failed.count())
-    return reshape.to_bronze(cells, headers=headers), cached
-
-
-def write_current_bronze(spark: SparkSession, base_dir: str, path: str, report_path: str) -> DataFrame:
-    """Reshape the current workbooks and replace bronze at ``path``."""
-    bronze, cached = current_bronze(spark, base_dir, report_path)
     try:
-        return write_bronze(bronze, path)
+        bronze = write_bronze(reshape.to_bronze(cells, headers=headers), path)
+        failed.write.mode("overwrite").parquet(report_path)
+        log.warning("sheets skipped as unreadable: %d", spark.read.schema(failed.schema).parquet(report_path).count())
+        return bronze
     finally:
         for df in cached:
             df.unpersist()

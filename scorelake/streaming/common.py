@@ -14,40 +14,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scorelake.sources.tables import SCHEMAS
+from scorelake.sources.tables import SCHEMAS, table_path
 from scorelake.workspace import output_path
 
 
-def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """Stream the Parquet files of table ``name`` stored in ``base_dir``."""
-    return (spark.readStream.schema(SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", max_files)
-            .parquet(base_dir))
+# Files that one micro-batch reads at most.
+MAX_FILES = 100
+
+
+def _status(spark: SparkSession, source: str):
+    """Hadoop's file status of ``source``, None when there is no such path."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(path) if fs.exists(path) else None
+
+
+def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int = MAX_FILES) -> DataFrame:
+    """Stream table ``name`` of ``base_dir``: all part files of a folder, and
+    those that are added to it later, or one single file."""
+    source = table_path(base_dir, name)
+    status = _status(spark, source)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
+    if status is not None and status.isDirectory():
+        return reader.parquet(source)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
 # Bumped whenever a job's state or output layout changes, so a new layout
 # never resumes from an old checkpoint.
-STATE_LAYOUT = "4"
+STATE_LAYOUT = "5"
 
 
 def _source_signature(spark: SparkSession, source: str) -> str:
-    """Path, size and modification time of the source files."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(source)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    """A folder is one source however many files it gets; a single file that is
+    written anew is another one."""
+    status = _status(spark, source)
+    if status is None or status.isDirectory():
         return source
-    status = fs.getFileStatus(path)
     return f"{source}|{status.getLen()}|{status.getModificationTime()}"
 
 
 def stream_root(spark: SparkSession, job: str, source: str) -> str:
     """Output and checkpoint folder of a streaming job over one source.
 
-    Keyed by the source (location, size, modification time) and the state
-    layout, so rerunning on the same source resumes from its checkpoint while
-    a different or rewritten source never mixes with earlier state.
+    Keyed by the source and the state layout: a rerun resumes from its
+    checkpoint and reads only files added to the folder since, while another
+    or a rewritten file never mixes with earlier state.
     """
     digest = hashlib.sha1(_source_signature(spark, source).encode("utf-8")).hexdigest()[:16]
     return output_path(spark, "streams", f"{job}-v{STATE_LAYOUT}", digest)

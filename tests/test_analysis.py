@@ -61,3 +61,15 @@ def test_approx_top_critical_districts(spark, sf01):
             assert key not in chosen
     for p, k, est in got:
         assert abs(est - counts[(p, k)]) <= 0.01 * counts[(p, k)]
+
+
+def test_means_keep_all_digits(spark, tmp_path):
+    # Made-up scores, tiny and huge.
+    from scorelake.plans import analysis
+    from scorelake.sources.tables import BRONZE_SCHEMA
+    row = {f.name: "x" for f in BRONZE_SCHEMA.fields} | {"loaded_at": None, "label_capaian": "Baik"}
+    for name, scores, mean in (("tiny", ("0.0000004", "0.0000003"), 3.5e-7), ("huge", ("1" + "0" * 33, "3" + "0" * 33), 2e33)):
+        rows = [row | {"nilai_capaian": score} for score in scores]
+        spark.createDataFrame([tuple(r[f.name] for f in BRONZE_SCHEMA.fields) for r in rows], BRONZE_SCHEMA).write.parquet(f"{tmp_path}/{name}/bronze_rows.parquet")
+        for job in (analysis.score_statistics, analysis.label_score_ranges):
+            assert abs(job(spark, f"{tmp_path}/{name}").first()["mean"] / mean - 1) < 1e-9

@@ -36,3 +36,19 @@ def test_csv_round_trip_keeps_awkward_values(spark):
     back = read_csv(spark, path, schema=df.schema, null_value=EXPORT_NULL_MARKER, emptyValue="",
                     timestampFormat=CSV_WRITE_OPTIONS["timestampFormat"])
     assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
+
+
+def test_run_without_rows_leaves_earlier_outputs(spark, sf001, tmp_path):
+    import pytest
+    from pyspark.sql import functions as F
+    from scorelake.plans.workbooks import write_current_bronze
+    for name in ("workbook_files", "workbook_cells"):
+        table = spark.read.parquet(f"{sf001}/{name}.parquet")
+        # Made-up input: without the header rows no sheet can be read.
+        (table if name == "workbook_files" else table.where(F.col("row_idx") < 3)).write.parquet(f"{tmp_path}/{name}.parquet")
+    bronze, report = f"{tmp_path}/out/bronze", f"{tmp_path}/out/failed"
+    write_current_bronze(spark, sf001, bronze, report)
+    before = [spark.read.parquet(path).count() for path in (bronze, report)]
+    with pytest.raises(Exception, match="no sheet yielded"):
+        write_current_bronze(spark, str(tmp_path), bronze, report)
+    assert [spark.read.parquet(path).count() for path in (bronze, report)] == before

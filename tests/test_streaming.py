@@ -170,3 +170,14 @@ def test_incremental_ingest_over_several_batches(spark, sf001):
     common.run_to_end(stream.writeStream.foreachBatch(
         lambda df, bid: workbook_stream.ingest_batch(df, bid, root, cells)), root + "/cp")
     assert_same(workbook_stream.current_rows(spark, root), sf001, workbook_stream.INCREMENTAL_WORKBOOK_INGEST_SQL)
+
+
+def test_streams_read_folder_tables_and_files_added_later(spark, odd, tmp_path):
+    from scorelake.plans import silver
+    from scorelake.streaming import silver_stream
+    bronze = spark.read.parquet(f"{odd}/bronze_rows.parquet")
+    table = str(tmp_path / "bronze_rows.parquet")
+    for part in bronze.randomSplit([0.5, 0.5], seed=1):
+        part.repartition(3).write.mode("append").parquet(table)
+        got = silver_stream.stream_bronze_to_silver(spark, str(tmp_path))
+        assert got.count() == silver.silver_rows(spark, str(tmp_path)).count() > 0
