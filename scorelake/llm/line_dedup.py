@@ -18,7 +18,7 @@ from scorelake.workspace import ensure_checkpoint_dir
 
 MIN_CHARS = 20
 # Pieces that the lines sharing a segment are cut into.
-PIECES = 8
+PIECES = 16
 
 
 def edit_distance(left: Column, right: Column, limit: int) -> Column:
