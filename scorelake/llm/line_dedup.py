@@ -65,19 +65,14 @@ def edit_distance(left: Column, right: Column, limit: int) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.length(right) - 1), start, step, lambda done: done["edits"])
 
 
-def _cuts(line: Column, parts: int) -> list[tuple[Column, Column, Column, bool]]:
-    """For each of ``parts`` segments of a line, a key of all that lies outside
-    it, and the characters before and after it. The last value is true where the
-    line is cut for its own length; otherwise it is cut as a line one character
-    shorter, and the segment is longer by one."""
-    found = []
-    for shorter in (0, 1):
-        size = F.length(line) - shorter
-        for k in range(parts):
-            before, after = F.floor(size * k / parts).cast("int"), (size - F.floor(size * (k + 1) / parts)).cast("int")
-            outside = [F.left(line, before)] * (k > 0) + [F.right(line, after)] * (k < parts - 1)
-            found.append((F.xxhash64(size, F.lit(k), *outside), before, after, not shorter))
-    return found
+def _cut(line: Column, shorter: Column | int, k: Column | int, parts: int) -> tuple[Column, Column]:
+    """Segment ``k`` of ``parts`` of a line, and a key of all that lies outside
+    it. With ``shorter`` 1, the line is cut as one of a character less would be,
+    and the segment is longer by that character."""
+    size = F.length(line) - shorter
+    before, after = F.floor(size * k / parts).cast("int"), (size - F.floor(size * (k + 1) / parts)).cast("int")
+    return (F.substring(line, before + 1, F.length(line) - before - after),
+            F.xxhash64(size, F.lit(k), F.left(line, before), F.right(line, after)))
 
 
 def _one_edit(left: Column, right: Column) -> Column:
@@ -90,14 +85,13 @@ def _one_edit(left: Column, right: Column) -> Column:
 def similar_lines(lines: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of ids of lines that are one edit apart, both ways.
     ``lines`` has ``line_id`` and ``line`` and may repeat lines."""
-    keys = lines.select("line_id", F.explode(F.array(*[key for key, *_ in _cuts(F.col("line"), 2)])).alias("key"))
+    keys = lines.select("line_id", F.explode(F.array(*[_cut(F.col("line"), shorter, k, 2)[1] for shorter in (0, 1) for k in (0, 1)])).alias("key"))
     shared = keys.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low <> high").select("key")
     likely = keys.join(shared, "key", "left_semi").select("line_id").distinct()
     texts = lines.join(likely, "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line")).checkpoint()
-    line = F.col("line")
-    pieces = texts.select("line_id", F.inline(F.array(*[
-        F.struct(key.alias("key"), F.lit(own).alias("own"), F.substring(line, before + 1, F.length(line) - before - after).alias("piece"))
-        for key, before, after, own in _cuts(line, PIECES)])))
+    places = texts.withColumn("shorter", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(PIECES - 1))))
+    piece, key = _cut(F.col("line"), F.col("shorter"), F.col("k"), PIECES)
+    pieces = places.select("line_id", key.alias("key"), (F.col("shorter") == 0).alias("own"), piece.alias("piece"))
     owners = pieces.where("own").select("key", F.col("line_id").alias("a"), F.col("piece").alias("piece_a"))
     others = pieces.select("key", "own", F.col("line_id").alias("b"), F.col("piece").alias("piece_b"))
     near = (owners.join(others, "key").where("a <> b and (not own or a < b)")
