@@ -77,9 +77,10 @@ def _cut(line: Column, shorter: Column | int, k: Column | int, parts: int) -> tu
 
 def _one_edit(left: Column, right: Column) -> Column:
     """Whether two strings are one edit apart at most. One edit leaves the first
-    or the last half alone, which is checked first."""
+    or the last half alone, which is checked first; null if neither is equal."""
     half = F.floor(F.least(F.length(left), F.length(right)) / 2).cast("int")
-    return ((F.left(left, half) == F.left(right, half)) | (F.right(left, half) == F.right(right, half))) & (edit_distance(left, right, 1) <= 1)
+    alike = (F.left(left, half) == F.left(right, half)) | (F.right(left, half) == F.right(right, half))
+    return F.when(alike, edit_distance(left, right, 1) <= 1)
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
@@ -94,8 +95,9 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     pieces = places.select("line_id", key.alias("key"), (F.col("shorter") == 0).alias("own"), piece.alias("piece"))
     owners = pieces.where("own").select("key", F.col("line_id").alias("a"), F.col("piece").alias("piece_a"))
     others = pieces.select("key", "own", F.col("line_id").alias("b"), F.col("piece").alias("piece_b"))
-    near = (owners.join(others, "key").where("a <> b and (not own or a < b)")
-            .where(_one_edit(F.col("piece_a"), F.col("piece_b"))).select("a", "b").distinct().checkpoint())
+    other = F.when(F.col("own"), F.col("a") < F.col("b")).otherwise(F.col("a") != F.col("b"))
+    near = (owners.join(others, "key").where(F.when(other, _one_edit(F.col("piece_a"), F.col("piece_b"))))
+            .select("a", "b").distinct().checkpoint())
     return near.union(near.select("b", "a")).distinct()
 
 
