@@ -25,8 +25,10 @@ from scorelake.llm.token_counts import load_model
 # Characters of text that are cut into words at once, characters whose suffixes
 # are sorted at once, and words a worker remembers.
 TEXT_CHARS = 6_000_000
-CHUNK_CHARS = 400_000
+CHUNK_CHARS = 200_000
 CACHED_WORDS = 400_000
+# Slots, as a power of two, for pairs of pieces a worker has compared.
+PAIR_BITS = 20
 
 
 class Codec:
@@ -39,12 +41,10 @@ class Codec:
         names = [library.id_to_piece(k) for k in range(count)]
         plain = [k for k in range(count) if not (library.is_control(k) or library.is_unknown(k) or library.is_unused(k) or library.is_byte(k))]
         self._ids = {names[k]: k for k in plain}
-        self._scores = {names[k]: library.get_score(k) for k in plain}
         self._bytes = np.array([library.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
         self._parts = [b"" if library.is_control(k) else name.replace("▁", " ").encode() for k, name in enumerate(names)]
         for value, k in enumerate(self._bytes):
             self._parts[k] = bytes([value])
-        self._names = names
         letters = sorted({letter for name in self._ids for letter in name})
         self._alphabet = np.array([ord(letter) for letter in letters], np.uint32)
         self._span = max(map(len, self._ids))
@@ -59,7 +59,8 @@ class Codec:
         cut = np.arange(self._span) < self._lengths[self._piece_ids][:, None]
         self._low = self._text_keys(np.where(cut, self._keys, 0))
         self._high = self._text_keys(np.where(cut, self._keys, 0xFFFF))
-        self._known: dict[int, bool] = {}
+        self._learn_merges({k: -library.get_score(k) for k in plain})
+        self._compared = np.full(1 << PAIR_BITS, -1)
         self._words: dict[str, bytes] = {"": b""}
 
     def _codes(self, text: str) -> np.ndarray:
@@ -76,28 +77,77 @@ class Codec:
         """Rows of codes as byte strings that sort alike."""
         return np.ascontiguousarray(rows.astype(">u2")).view(f"S{2 * self._span}").ravel()
 
-    def _merged(self, letters: list[str]) -> list[str]:
-        while len(letters) > 1:
-            scores = [self._scores.get(a + b, -np.inf) for a, b in zip(letters, letters[1:])]
-            best = max(scores)
-            if best == -np.inf:
-                break
-            k = scores.index(best)
-            letters[k:k + 2] = [letters[k] + letters[k + 1]]
-        return letters
-
-    def _stands(self, pairs: np.ndarray) -> np.ndarray:
-        """Whether the second piece of a pair stays whole beside the first."""
-        distinct, inverse = np.unique(pairs, return_inverse=True)
-        answers = np.zeros(len(distinct), bool)
-        for k, pair in enumerate(distinct.tolist()):
-            answer = self._known.get(pair)
-            if answer is None:
-                before, piece = divmod(pair, self._unknown + 1)
-                names = [self._names[p] for p in (before - 1, piece) if 0 <= p < self._unknown]
-                answer = self._known[pair] = piece == self._unknown or self._merged(list("".join(names))) == names
-            answers[k] = answer
-        return answers[inverse]
+    def _order(self, codes: np.ndarray) -> np.ndarray:
+        """Starts of all suffixes, sorted by as many codes as a piece can have.
+        Each sort doubles the codes that the ranks stand for."""
+        ranks, width = codes.astype(np.int64), 1
+        while True:
+            after = np.zeros_like(ranks)
+            after[:-width] = ranks[width:]
+            pairs = ranks << 32 | after
+            order = np.argsort(pairs)
+            width *= 2
+            if width >= self._span:
+                return order
+            pairs = pairs[order]
+            ranks[order] = np.cumsum(np.diff(pairs, prepend=pairs[:1]) != 0) + 1
+
+    def _learn_merges(self, turns: dict[int, float]) -> None:
+        """Which pairs merge, in which turn, and the last merge of each piece.
+        Pieces that merging never makes are not ``_whole``."""
+        size = self._unknown + 1
+        joins = {}
+        for piece, k in self._ids.items():
+            for cut in range(1, len(piece)):
+                left, right = self._ids.get(piece[:cut]), self._ids.get(piece[cut:])
+                if left is not None and right is not None:
+                    joins[left * size + right] = k
+        self._joins = np.array(sorted(joins), np.int64)
+        made = np.array([joins[pair] for pair in self._joins.tolist()], np.int64)
+        self._turn = np.full(size, -np.inf)
+        for k, turn in turns.items():
+            if self._lengths[k] > 1:
+                self._turn[k] = turn
+        self._join_turn = self._turn[made]
+        self._whole = self._lengths == 1
+        self._first, self._second = np.arange(size), np.arange(size)
+        left, right = np.divmod(self._joins, size)
+        for length in range(2, self._span + 1):
+            at = np.flatnonzero((self._lengths[made] == length) & self._whole[left] & self._whole[right])
+            at = at[self._apart(left[at], right[at], self._join_turn[at])]
+            self._whole[made[at]] = True
+            self._first[made[at]], self._second[made[at]] = left[at], right[at]
+
+    def _apart(self, left: np.ndarray, right: np.ndarray, limit: np.ndarray) -> np.ndarray:
+        """Whether nothing merges across the border of two pieces before turn
+        ``limit``. Undoes merges from the last one back, and looks each time
+        whether the pieces at the border would have merged sooner. In one turn,
+        pairs merge from left to right."""
+        apart, at, tied = np.ones(len(left), bool), np.arange(len(left)), np.zeros(len(left), bool)
+        while len(at):
+            pairs = left * (self._unknown + 1) + right
+            found = np.minimum(np.searchsorted(self._joins, pairs), len(self._joins) - 1)
+            turn = np.where(self._joins[found] == pairs, self._join_turn[found], np.inf)
+            crossed = (turn < limit) | tied & (turn == limit)
+            apart[at[crossed]] = False
+            tied = self._turn[right] >= self._turn[left]
+            limit = np.maximum(self._turn[left], self._turn[right])
+            left, right = np.where(tied, left, self._second[left]), np.where(tied, self._first[right], right)
+            more = ~crossed & (limit > -np.inf)
+            left, right, limit, tied, at = left[more], right[more], limit[more], tied[more], at[more]
+        return apart
+
+    def _stands(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Whether a piece stays whole beside the one before it."""
+        pairs = before * (self._unknown + 1) + piece
+        slots = (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - PAIR_BITS)).astype(np.intp)
+        known = self._compared[slots]
+        answers = (known & 1).astype(bool)
+        new = np.flatnonzero(known >> 1 != pairs)
+        if len(new):
+            answers[new] = self._whole[piece[new]] & self._apart(before[new], piece[new], np.full(len(new), np.inf))
+            self._compared[slots[new]] = pairs[new] << 1 | answers[new]
+        return answers
 
     def _encode_words(self, found: list[str]) -> None:
         text = "\0".join(found) + "\0"
@@ -108,9 +158,8 @@ class Codec:
         inner = codes == 0
         inner[ends] = False
         codes[inner] = 1
-        keys = self._text_keys(self._suffixes(codes))
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
+        order = self._order(codes)
+        keys = self._text_keys(self._suffixes(codes)[order])
         low, high = np.searchsorted(keys, self._low, "left"), np.searchsorted(keys, self._high, "right")
         count = high - low
         start = order[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())]
@@ -121,14 +170,13 @@ class Codec:
         begin = np.repeat(ends - lengths, lengths + 1)
         end = start + self._lengths[piece]
         depth = end - begin[start]
-        order = np.argsort(depth, kind="stable")
+        order = np.argsort(depth.astype(np.min_scalar_type(depth.max(initial=0))), kind="stable")
         start, piece, end, depth = start[order], piece[order], end[order], depth[order]
         last = np.full(len(codes) + 1, -1)
         cuts = np.append(np.flatnonzero(np.diff(depth, prepend=-1)), len(depth))
         for a, b in zip(cuts[:-1], cuts[1:]):
-            before = np.where(start[a:b] == begin[start[a:b]], -1, last[start[a:b]])
-            before[before == self._unknown] = -1
-            good = self._stands((before + 1) * (self._unknown + 1) + piece[a:b])
+            before = np.where(start[a:b] == begin[start[a:b]], self._unknown, last[start[a:b]])
+            good = self._stands(before, piece[a:b])
             last[end[a:b][good]] = piece[a:b][good]
 
         used = np.zeros(len(last), bool)
@@ -139,16 +187,13 @@ class Codec:
             at, first = at[at > first], first[at > first]
         places = np.flatnonzero(used)
         ids = last[places].astype(np.int32)
-        groups = np.searchsorted(places, ends, "right")
-        odd = np.isin(np.arange(len(found)), np.searchsorted(ends, places[ids == self._unknown]))
-        previous = 0
-        for k, (word, group) in enumerate(zip(found, groups.tolist())):
-            own = ids[previous:group]
-            if odd[k]:
-                own = np.concatenate([self._bytes[list(text[p - 1].encode())] if i == self._unknown else [i]
-                                      for i, p in zip(own.tolist(), places[previous:group].tolist())]).astype(np.int32)
-            self._words[word] = own.tobytes()
-            previous = group
+        groups = np.append(0, np.searchsorted(places, ends, "right"))
+        data, cuts = ids.tobytes(), (ids.itemsize * groups).tolist()
+        self._words.update(zip(found, [data[a:b] for a, b in zip(cuts, cuts[1:])]))
+        for k in np.unique(np.searchsorted(ends, places[ids == self._unknown])).tolist():
+            own = range(groups[k], groups[k + 1])
+            self._words[found[k]] = np.concatenate([self._bytes[list(text[places[p] - 1].encode())] if ids[p] == self._unknown else ids[p:p + 1]
+                                                    for p in own]).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of each text; none for an empty or null one."""
@@ -163,12 +208,12 @@ class Codec:
     def _encode_texts(self, texts: list[str | None]) -> list[np.ndarray]:
         # A word begins with all spaces before it; the text itself with one more.
         cut = [f"▁{text}".replace(" ", "▁").replace("▁", " ▁").replace("▁ ▁", "▁▁").replace("▁ ▁", "▁▁").split(" ") if text else [] for text in texts]
-        new = {word for words in cut for word in words} - self._words.keys()
+        new = set().union(*cut).difference(self._words)
         if len(self._words) + len(new) > CACHED_WORDS:
             self._words = {"": b""}
-            new = {word for words in cut for word in words} - {""}
+            new = set().union(*cut) - {""}
         chunk, size = [], 0
-        for word in sorted(new):
+        for word in new:
             chunk.append(word)
             size += len(word) + 1
             if size >= CHUNK_CHARS:
