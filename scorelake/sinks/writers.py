@@ -17,6 +17,8 @@ CSV_WRITE_OPTIONS = {
 }
 
 JDBC_URL_CONF = "scorelake.jdbc.url"
+# Connection properties that the session may set as ``scorelake.jdbc.<name>``.
+JDBC_PROPERTIES = ("user", "password", "driver")
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -51,6 +53,12 @@ def default_jdbc_url(spark: SparkSession) -> str:
     return spark.conf.get(JDBC_URL_CONF, None) or "jdbc:derby:memory:scorelake;create=true"
 
 
+def default_jdbc_properties(spark: SparkSession) -> dict[str, str]:
+    """Connection properties of published marts that the session sets."""
+    found = {name: spark.conf.get(f"scorelake.jdbc.{name}", None) for name in JDBC_PROPERTIES}
+    return {name: value for name, value in found.items() if value}
+
+
 def publish(df: DataFrame, path: str, table: str | None = None, jdbc_url: str | None = None,
             properties: dict[str, str] | None = None) -> DataFrame:
     """Write a mart to Parquet, then copy the written Parquet to a SQL table.
@@ -62,7 +70,8 @@ def publish(df: DataFrame, path: str, table: str | None = None, jdbc_url: str |
     write_parquet(df, path)
     written = spark.read.schema(df.schema).parquet(path)
     if table is not None:
-        write_jdbc(written, jdbc_url or default_jdbc_url(spark), table, properties)
+        write_jdbc(written, jdbc_url or default_jdbc_url(spark), table,
+                   default_jdbc_properties(spark) if properties is None else properties)
     return written
 
 

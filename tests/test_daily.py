@@ -52,3 +52,35 @@ def test_run_without_rows_leaves_earlier_outputs(spark, sf001, tmp_path):
     with pytest.raises(Exception, match="no sheet yielded"):
         write_current_bronze(spark, str(tmp_path), bronze, report)
     assert [spark.read.parquet(path).count() for path in (bronze, report)] == before
+
+
+def test_jdbc_properties_come_from_the_session(spark):
+    from scorelake.sinks.writers import default_jdbc_properties
+    assert default_jdbc_properties(spark) == {}
+    # Made-up credentials.
+    spark.conf.set("scorelake.jdbc.user", "reporter")
+    spark.conf.set("scorelake.jdbc.password", "not-a-password")
+    try:
+        assert default_jdbc_properties(spark) == {"user": "reporter", "password": "not-a-password"}
+    finally:
+        spark.conf.unset("scorelake.jdbc.user")
+        spark.conf.unset("scorelake.jdbc.password")
+
+
+def test_failed_check_publishes_no_mart(spark, tmp_path, monkeypatch):
+    from scorelake.plans import gold
+    # Made-up silver rows; the performance mart is made to lose some.
+    columns = ", ".join(f"{name} string" for name in gold.DEFAULT_PROFILE.mart_columns)
+    silver = spark.createDataFrame([tuple("baik" for _ in gold.DEFAULT_PROFILE.mart_columns)] * 3, columns)
+    root = f"{tmp_path}/gold"
+    assert all(r["passed"] for r in gold.gate_and_publish(silver, root=root).collect())
+    published = f"{root}/{gold.MART_TARGETS['region_performance'][0]}"
+    before = spark.read.parquet(published).collect()
+    built = gold.build_marts
+
+    def losing(silver, profile):
+        return built(silver, profile) | {"region_performance": built(silver.limit(1), profile)["region_performance"]}
+
+    monkeypatch.setattr(gold, "build_marts", losing)
+    assert not all(r["passed"] for r in gold.gate_and_publish(silver, root=root).collect())
+    assert spark.read.parquet(published).collect() == before
