@@ -17,6 +17,8 @@ from scorelake.llm import decontamination, line_dedup, near_duplicates, subwords
 from scorelake.workspace import output_path
 
 MAX_TOXICITY = 0.3
+# Words in a window, and percent of windows that near duplicates share.
+NEAR = (5, 80)
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -26,14 +28,15 @@ def without_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """All documents, without lines that earlier ones have."""
-    cleaned = line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """All documents, without lines that earlier ones have. Near duplicates stay
+    recognisable, for the next stage drops them as wholes."""
+    cleaned = line_dedup.drop_repeated_lines(docs, keep_copies=NEAR).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    return near_duplicates.drop_near_duplicates(docs, *NEAR)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

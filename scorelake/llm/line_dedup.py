@@ -10,6 +10,8 @@ banded bit-parallel edit distance. All steps are DataFrame expressions.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from scorelake.workspace import ensure_checkpoint_dir
 MIN_CHARS = 20
 # Pieces that the lines sharing a segment are cut into.
 PIECES = 16
+# Share of its text that a copy of a whole document has from that document.
+COPY_SHARE = 0.5
 
 
 def edit_distance(left: Column, right: Column, limit: int) -> Column:
@@ -103,8 +107,9 @@ def similar_lines(lines: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """Where documents repeat a line: ``_id`` and ``_key`` of the document,
-    ``inner``: places of lines that an earlier line of it repeats, ``copied``:
-    first places, with lengths, of lines that an earlier document has."""
+    ``_inner``: places of lines that an earlier line of it repeats, ``_copied``:
+    first places of lines that an earlier document has, with lengths and the
+    first document that has them, ``_owner``: the one that has most of them."""
     found = docs.select("doc_id", tables.text_key(F.col("text")).alias("text_key"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
     found = found.where(F.length("line") >= min_chars).withColumn("line_id", F.xxhash64("line"))
     places = found.select("line_id", F.struct("doc_id", "text_key", "at").alias("place"), F.length("line").alias("length"))
@@ -114,36 +119,85 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     lead = (first.join(through, "line_id", "left").where("n > 1 or other is not null")
             .select("line_id", F.least("place", F.coalesce("other", "place")).alias("lead")))
     repeats = places.join(lead, "line_id").where(~F.col("place").eqNullSafe(F.col("lead")))
-    inside = F.struct("lead.doc_id", "lead.text_key").eqNullSafe(F.struct("place.doc_id", "place.text_key"))
+    owner = F.struct("lead.doc_id", "lead.text_key")
+    inside = owner.eqNullSafe(F.struct("place.doc_id", "place.text_key"))
     by_line = (repeats.groupBy("place.doc_id", "place.text_key", "line_id")
-               .agg(F.array_sort(F.collect_set("place.at")).alias("at"), F.first("length").alias("length"), F.first(inside).alias("inside")))
+               .agg(F.array_sort(F.collect_set("place.at")).alias("at"), F.first("length").alias("length"), F.first(inside).alias("inside"),
+                    F.first(owner).alias("owner")))
     later = F.when(F.col("inside"), F.col("at")).otherwise(F.slice("at", 2, F.size("at")))
     return by_line.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
         F.flatten(F.collect_list(later)).alias("_inner"),
-        F.collect_list(F.when(~F.col("inside"), F.struct(F.col("at")[0].alias("at"), "length"))).alias("_copied"))
+        F.collect_list(F.when(~F.col("inside"), F.struct(F.col("at")[0].alias("at"), "length", "owner"))).alias("_copied"),
+        F.mode(F.when(~F.col("inside"), F.col("owner")), True).alias("_owner"))
+
+
+def _places(lines: Column) -> Column:
+    return F.transform(lines, lambda line: line["at"])
+
+
+def _without(text: Column, places: Column) -> Column:
+    kept = F.filter(F.split(text, "\n"), lambda line, at: ~F.array_contains(places, at))
+    return F.when(F.size(places) > 0, F.array_join(kept, "\n")).otherwise(text)
+
 
+def _windows(text: Column, size: int) -> Column:
+    """Distinct windows of ``size`` words, hashed, with A-Z lower-cased."""
+    words = F.filter(F.split(F.translate(text, ascii_uppercase, ascii_lowercase), r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    last = lambda found: F.greatest(F.size(found) - size + 1, F.lit(1))
+    return F.array_distinct(F.transform(F.array(words), lambda found: F.transform(
+        F.sequence(F.lit(1), last(found)), lambda at: F.xxhash64(F.slice(found, at, size))))[0])
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, copy_share: float = 0.5) -> DataFrame:
+
+def _same(docs: DataFrame, found: DataFrame) -> Column:
+    return docs.doc_id.eqNullSafe(found["_id"]) & (tables.text_key(docs.text) == found["_key"])
+
+
+def whole_copies(docs: DataFrame, found: DataFrame, size: int, percent: int) -> DataFrame:
+    """``_id`` and ``_key`` of documents that nearly equal their ``_owner``, both
+    without the lines that others had before. ``found`` is of ``repeated_lines``."""
+    owned = F.filter("_copied", lambda line: line["owner"] == F.col("_owner"))
+    length = F.aggregate(owned, F.lit(0), lambda total, line: total + line["length"])
+    others = F.filter("_copied", lambda line: line["owner"] != F.col("_owner"))
+    copies = (docs.join(found, _same(docs, found)).where(F.col("_owner").isNotNull() & (length >= COPY_SHARE * F.length("text")))
+              .select("_id", "_key", "_owner", _windows(_without(F.col("text"), F.concat("_inner", _places(others))), size).alias("_copy"))
+              .dropDuplicates(["_id", "_key"]).checkpoint())
+    owners = (copies.select("_owner").distinct()
+              .join(copies.select(F.struct(F.col("_id").alias("doc_id"), F.col("_key").alias("text_key")).alias("_owner")), "_owner", "left_anti")
+              .select("_owner", F.col("_owner.doc_id").alias("_id"), F.col("_owner.text_key").alias("_key")))
+    lost = found.select(F.struct(F.col("_id").alias("doc_id"), F.col("_key").alias("text_key")).alias("_owner"),
+                        F.concat("_inner", _places(F.col("_copied"))).alias("_lost"))
+    originals = (docs.join(owners, _same(docs, owners)).select("_owner", "text").dropDuplicates(["_owner"]).join(lost, "_owner", "left")
+                 .select("_owner", _windows(_without(F.col("text"), F.col("_lost")), size).alias("_original")))
+    shared = F.size(F.array_intersect("_copy", "_original"))
+    return (copies.join(originals, "_owner").where(100 * shared >= percent * (F.size("_copy") + F.size("_original") - shared))
+            .select("_id", "_key", F.lit(True).alias("_whole")))
+
+
+def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, keep_copies: tuple[int, int] | None = None) -> DataFrame:
     """``docs`` with each line that an earlier line repeats taken out of ``text``.
 
     Earlier means a smaller ``doc_id``, or a smaller place in one text. Lines
-    under ``min_chars`` characters stay. A document that owes at least
-    ``copy_share`` of its text to others is a copy as a whole: it keeps those
-    lines, for documents are compared as wholes elsewhere, and loses only what
-    it repeats itself. Adds ``n_repeated_lines``. Null and empty texts stay as
-    they are; rows that repeat id and text are treated alike.
+    under ``min_chars`` characters stay. Adds ``n_repeated_lines``. Null and
+    empty texts stay as they are; rows that repeat id and text are treated alike.
+
+    A later search for near duplicates can't recognise a copy that has lost its
+    lines. With ``keep_copies``, the window size and least similarity (percent)
+    of that search, a copy that it will find keeps the lines of its original.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     found = repeated_lines(docs, min_chars)
-    copied = F.aggregate("_copied", F.lit(0), lambda total, line: total + line["length"])
-    dropped = F.when(copied >= copy_share * F.length("text"), F.col("_inner")).otherwise(
-        F.concat("_inner", F.transform("_copied", lambda line: line["at"])))
-    kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("_dropped", at))
-    return (docs.join(found, docs.doc_id.eqNullSafe(found["_id"]) & (tables.text_key(docs.text) == found["_key"]), "left")
-            .withColumn("_dropped", dropped)
-            .withColumn("text", F.when(F.size("_dropped") > 0, F.array_join(kept, "\n")).otherwise(F.col("text")))
+    dropped = F.concat("_inner", _places(F.col("_copied")))
+    if keep_copies:
+        found = found.checkpoint()
+        whole = whole_copies(docs, found, *keep_copies).withColumnsRenamed({"_id": "_copy_id", "_key": "_copy_key"})
+        others = F.filter("_copied", lambda line: line["owner"] != F.col("_owner"))
+        found = found.join(whole, found["_id"].eqNullSafe(whole["_copy_id"]) & (found["_key"] == whole["_copy_key"]), "left")
+        dropped = F.when(F.col("_whole"), F.concat("_inner", _places(others))).otherwise(dropped)
+    found = found.select("_id", "_key", dropped.alias("_dropped"))
+    return (docs.join(found, _same(docs, found), "left")
+            .withColumn("text", _without(F.col("text"), F.col("_dropped")))
             .withColumn("n_repeated_lines", F.greatest(F.coalesce(F.size("_dropped"), F.lit(0)), F.lit(0)).cast("bigint"))
-            .drop("_id", "_key", "_inner", "_copied", "_dropped"))
+            .drop("_id", "_key", "_dropped"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:

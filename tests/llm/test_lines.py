@@ -32,12 +32,21 @@ def test_similar_lines_equal_all_pairs(spark):
     assert {(row.a, row.b) for row in found.collect() if lines[row.a] != lines[row.b]} == expected
 
 
-def test_repeated_lines_go_and_copies_stay(spark):
+def test_repeated_lines_go(spark):
     notice = "All rights are reserved by page 1."
     own = ["This is the first long text, with enough words of its own to count.", "The second text is just as long and says other things.",
            "And a third one, which is not like the others in any way at all."]
     texts = [f"{own[0]}\n{notice}\n{own[0]}", f"{own[1]}\n{notice}", f"{notice[:-2]}2.\n{own[2]}\nshort\nshort", f"{own[1]}\n{notice}", None, ""]
     docs = spark.createDataFrame([(k, text, 0) for k, text in enumerate(texts)], "doc_id bigint, text string, line_id int")
     found = {row.doc_id: row.text for row in line_dedup.drop_repeated_lines(docs).collect()}
-    assert found == {0: f"{own[0]}\n{notice}", 1: own[1], 2: f"{own[2]}\nshort\nshort", 3: texts[3], 4: None, 5: ""}
+    assert found == {0: f"{own[0]}\n{notice}", 1: own[1], 2: f"{own[2]}\nshort\nshort", 3: "", 4: None, 5: ""}
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_only_near_duplicates_keep_the_lines_of_their_original(spark):
+    line = lambda name, count: " ".join(f"{name}{k}" for k in range(count))
+    texts = [f"{line('a', 60)}\n{line('b', 60)}", f"{line('a', 60)}\n{line('c', 50)}", f"{line('a', 60)}\n{line('b', 60)}\n{line('d', 9)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {row.doc_id: row.text for row in line_dedup.drop_repeated_lines(docs, keep_copies=(5, 80)).collect()}
+    assert found == {0: texts[0], 1: line("c", 50), 2: texts[2]}
+    assert [row.text for row in line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()] == [texts[0], line("c", 50), line("d", 9)]
