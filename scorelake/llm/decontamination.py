@@ -1,7 +1,8 @@
 """Documents that contain benchmark questions, also with other numbers or names.
 
 Texts are turned into templates: numbers, units and names become typed
-placeholders. Windows of template words are joined by hash with those of the
+placeholders. A name is a capitalised word that the corpus rarely writes in lower
+case, wherever it stands in a sentence. Windows of template words are joined by hash with those of the
 benchmark. A question counts as found when most of its windows occur in a
 document and its placeholders are filled consistently: one value of the question
 always stands for the same value in the document.
@@ -32,7 +33,9 @@ NUMBER, UNIT, NAME = (np.uint64(k) for k in (1, 2, 3))
 _DIGIT = np.isin(np.arange(256), np.frombuffer(b"0123456789", np.uint8))
 _NUMERIC = _DIGIT | np.isin(np.arange(256), np.frombuffer(b".,:/%$+-", np.uint8))
 _TRAILING = np.isin(np.arange(256), np.frombuffer(b".,;:!?)\"'", np.uint8))
-_STOP = np.isin(np.arange(256), np.frombuffer(b".!?:", np.uint8))
+_NO_WORDS = np.zeros(0, np.uint64)
+# A word is no name if at least this share of its uses is in lower case.
+ORDINARY_SHARE = 0.1
 
 
 def _hash_words(texts: list[str]) -> np.ndarray:
@@ -44,43 +47,73 @@ def _hash_words(texts: list[str]) -> np.ndarray:
 _UNIT_HASHES = np.sort(_hash_words(UNITS))
 
 
-def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template words of texts laid end to end, the plain words behind them,
-    and for each text the index of its first word."""
+def _contains(known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which values are in ``known``, which is sorted."""
+    return known[np.searchsorted(known, values) % len(known)] == values if len(known) else np.zeros(len(values), bool)
+
+
+def _plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-case words without the marks that follow them, whether each is
+    capitalised, its first and end byte, and for each text the index of its
+    first word."""
     starts, ends, first = words.word_spans(data, offsets)
-    if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), first
-    last = data[ends - 1]
     cores = ends.copy()
     for _ in range(3):
         cores -= (cores - starts > 1) & _TRAILING[data[cores - 1]]
     plain = words.word_hashes(words.lower_ascii(data), starts, cores)
+    return plain, (data[starts] >= 65) & (data[starts] <= 90), starts, cores, first
+
+
+def template(data: np.ndarray, offsets: np.ndarray, ordinary: np.ndarray = _NO_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Template words of texts laid end to end, the plain words behind them,
+    and for each text the index of its first word. ``ordinary`` has the sorted
+    hashes of words that are no names when capitalised."""
+    plain, capital, starts, cores, first = _plain_words(data, offsets)
+    if not len(starts):
+        return _NO_WORDS, _NO_WORDS, first
     digits, numeric = (np.concatenate(([0], np.cumsum(kind[data]))) for kind in (_DIGIT, _NUMERIC))
     number = (digits[cores] > digits[starts]) & (numeric[cores] - numeric[starts] == cores - starts)
-    opening = np.ones(len(starts), bool)
-    opening[1:] = _STOP[last[:-1]]
-    opening[first[:-1][first[:-1] < len(starts)]] = True
-    name = (data[starts] >= 65) & (data[starts] <= 90) & ~opening
-    unit = _UNIT_HASHES[np.searchsorted(_UNIT_HASHES, plain) % len(_UNIT_HASHES)] == plain
+    name = capital & ~_contains(ordinary, plain)
+    unit = _contains(_UNIT_HASHES, plain)
     return np.select([number, unit, name], [NUMBER, UNIT, NAME], plain), plain, first
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, _, data, offsets in tables.slices(batch.column("text")):
+            plain, capital, *_ = _plain_words(data, offsets)
+            found, place = np.unique(plain, return_inverse=True)
+            large = np.bincount(place, capital, len(found)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(large), pa.array(np.bincount(place, minlength=len(found)))],
+                                             names=["word", "capital", "n"])
+
+
+def ordinary_words(docs: DataFrame) -> np.ndarray:
+    """Sorted hashes of the words that ``text`` has capitalised, but at least
+    ``ORDINARY_SHARE`` of the times in lower case."""
+    counts = (docs.select("text").mapInArrow(_count_words, "word bigint, capital bigint, n bigint")
+              .groupBy("word").agg(F.sum("capital").alias("capital"), F.sum("n").alias("n")))
+    found = counts.where((F.col("capital") > 0) & (F.col("n") - F.col("capital") >= ORDINARY_SHARE * F.col("n"))).select("word").toArrow()
+    return np.sort(found["word"].to_numpy().view(np.uint64))
+
+
 @dataclass
 class Questions:
     """Windows of benchmark questions, sorted by hash: ``item`` and ``place``
     say where a window stands; ``plain`` and ``slots`` hold its words and which
-    of them are placeholders."""
+    of them are placeholders. ``ordinary``: see ``template``."""
 
     ids: list[int]
     n_windows: np.ndarray
     sizes: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+    ordinary: np.ndarray
 
 
-def index_questions(ids: list[int], texts: list[str | None], size: int) -> Questions:
+def index_questions(ids: list[int], texts: list[str | None], size: int, ordinary: np.ndarray = _NO_WORDS) -> Questions:
     """Questions shorter than ``size`` words are one window of their length."""
     data = [(text or "").encode() for text in texts]
     offsets = np.concatenate(([0], np.cumsum([len(d) for d in data]))).astype(np.int64)
-    typed, plain, first = template(np.frombuffer(b"".join(data), np.uint8), offsets)
+    typed, plain, first = template(np.frombuffer(b"".join(data), np.uint8), offsets, ordinary)
     found: dict[int, list] = {}
     n_windows = np.zeros(len(ids), np.int64)
     for item, (start, end) in enumerate(zip(first[:-1], first[1:])):
@@ -92,7 +125,7 @@ def index_questions(ids: list[int], texts: list[str | None], size: int) -> Quest
             found.setdefault(int(width), []).append(
                 (windows, np.full(len(windows), item), np.arange(len(windows)), plain[inside], typed[inside] <= NAME))
     joined = {width: [np.concatenate(part) for part in zip(*parts)] for width, parts in found.items()}
-    return Questions(ids, n_windows, {width: tuple(part[np.argsort(parts[0], kind="stable")] for part in parts) for width, parts in joined.items()})
+    return Questions(ids, n_windows, {width: tuple(part[np.argsort(parts[0], kind="stable")] for part in parts) for width, parts in joined.items()}, ordinary)
 
 
 def _consistent(asked: np.ndarray, given: np.ndarray) -> np.ndarray:
@@ -109,7 +142,7 @@ def _consistent(asked: np.ndarray, given: np.ndarray) -> np.ndarray:
 def find_questions(questions: Questions, texts: pa.Array, percent: int) -> Iterator[list[int]]:
     """For each text, the ids of the questions it contains."""
     for start, end, data, offsets in tables.slices(texts):
-        typed, plain, first = template(data, offsets)
+        typed, plain, first = template(data, offsets, questions.ordinary)
         hits: dict[tuple[int, int], list] = {}
         for width, (known, items, places, asked, slots) in questions.sizes.items():
             windows = words.window_hashes(typed, width)
@@ -159,10 +192,10 @@ def with_benchmark_items(docs: DataFrame, benchmark: DataFrame, size: int = 5, p
     """
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
     blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
-    found = []
+    found, ordinary = [], ordinary_words(docs)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        questions = index_questions([r.item_id for r in rows], [r.text for r in rows], size)
+        questions = index_questions([r.item_id for r in rows], [r.text for r in rows], size, ordinary)
         found.append(_searcher(docs.sparkSession.sparkContext.broadcast(questions), percent)("text"))
     return docs.withColumn(name, F.array_sort(F.array_distinct(F.concat(*found))))
 

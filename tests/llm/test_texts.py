@@ -138,6 +138,18 @@ def test_questions_with_other_values_are_found():
     assert list(decontamination.find_questions(index, pa.array([*given, None]), 80)) == [*given.values(), []]
 
 
+def test_names_are_names_wherever_they_stand(spark):
+    # Made-up questions and documents.
+    asked = ["Tom has 5 apples. Tom buys 3 more apples. How many apples does Tom have now?", "Name the longest river in Asia"]
+    texts = ["Ann has 6 apples. Ann buys 2 more apples. How many apples does Ann have now?", "Question 1) Name the longest river in Asia",
+             "Quiz\nName the longest river in Asia", "they name it and say how many name the thing", None]
+    benchmark = spark.createDataFrame(list(enumerate(asked)), "item_id bigint, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = decontamination.with_benchmark_items(docs, benchmark).orderBy("doc_id").collect()
+    assert [row.benchmark_items for row in found] == [[0], [1], [1], [], []]
+    assert decontamination.with_benchmark_items(docs.limit(0), benchmark).count() == 0
+
+
 def test_main_text_of_built_pages(spark, sf01):
     pages = spark.read.parquet(f"{sf01}/pages.parquet")
     forest = html_text.fit_extractor(pages)
