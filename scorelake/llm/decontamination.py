@@ -5,7 +5,7 @@ placeholders. A name is a capitalised word that the corpus rarely writes in lowe
 case, wherever it stands in a sentence. Windows of template words are joined by hash with those of the
 benchmark. A question counts as found when most of its windows occur in a
 document and its placeholders are filled consistently: one value of the question
-always stands for the same value in the document.
+always stands for the same value in one occurrence of it.
 """
 
 from __future__ import annotations
@@ -139,6 +139,28 @@ def _consistent(asked: np.ndarray, given: np.ndarray) -> np.ndarray:
     return chosen[inverse.ravel()]
 
 
+def _occurrences(shift: np.ndarray, length: int) -> Iterator[np.ndarray]:
+    """Groups of matches that may be one occurrence of a question of ``length``
+    words. ``shift`` is how far a match lies from its place in the question.
+
+    First all matches, for text put in between may be of any length; then equal
+    shifts, which neighbouring occurrences can't disturb; then shifts up to half
+    a length apart, as words left out or put in cause."""
+    yield np.arange(len(shift))
+    order = np.argsort(shift, kind="stable")
+    half = max(1, length // 2)
+    for group in (shift, shift // (2 * half), (shift + half) // (2 * half)):
+        yield from np.split(order, np.flatnonzero(np.diff(group[order])) + 1)
+
+
+def _filled_alike(places: np.ndarray, slots: np.ndarray, asked: np.ndarray, given: np.ndarray) -> int:
+    """How many windows of a question are matched with consistent values."""
+    fits = np.ones(len(places), bool)
+    if slots.any():
+        fits[np.nonzero(slots)[0][~_consistent(asked[slots], given[slots])]] = False
+    return len(np.unique(places[fits]))
+
+
 def find_questions(questions: Questions, texts: pa.Array, percent: int) -> Iterator[list[int]]:
     """For each text, the ids of the questions it contains."""
     for start, end, data, offsets in tables.slices(texts):
@@ -163,13 +185,9 @@ def find_questions(questions: Questions, texts: pa.Array, percent: int) -> Itera
                 needed = percent * questions.n_windows[item]
                 if 100 * len(np.unique(places[e])) < needed:
                     continue
-                slot = slots[e]
-                fits = np.ones(len(e), bool)
-                if slot.any():
-                    row = np.nonzero(slot)[0]
-                    right = _consistent(asked[e][slot], plain[at[a:b, None] + np.arange(width)][slot])
-                    fits[row[~right]] = False
-                if 100 * len(np.unique(places[e][fits])) >= needed:
+                given = plain[at[a:b, None] + np.arange(width)]
+                groups = _occurrences(at[a:b] - places[e], int(questions.n_windows[item]) + width - 1)
+                if any(100 * len(g) >= needed and 100 * _filled_alike(places[e[g]], slots[e[g]], asked[e[g]], given[g]) >= needed for g in groups):
                     hits.setdefault(int(text[a]), []).append(questions.ids[item])
         yield from (sorted(set(hits.get(k, ()))) for k in range(end - start))
 

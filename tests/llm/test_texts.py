@@ -138,6 +138,15 @@ def test_questions_with_other_values_are_found():
     assert list(decontamination.find_questions(index, pa.array([*given, None]), 80)) == [*given.values(), []]
 
 
+def test_one_of_several_variants_is_enough():
+    # Made-up question, and documents with several variants of it.
+    ask = "{0} has {1} apples. {0} buys {2} more apples. How many apples does {0} have now?".format
+    index = decontamination.index_questions([0], [ask("Tom", 5, 3)], 5)
+    names = ["Ann", "Bea", "Cleo", "Dora", "Eve", "Fay"]
+    texts = [" ".join(ask(name, 10 + k, 20 + j) for k, name in enumerate(names[:n])) for n in range(1, 7) for j in range(6)]
+    assert list(decontamination.find_questions(index, pa.array(texts), 80)) == [[0]] * len(texts)
+
+
 def test_names_are_names_wherever_they_stand(spark):
     # Made-up questions and documents.
     asked = ["Tom has 5 apples. Tom buys 3 more apples. How many apples does Tom have now?", "Name the longest river in Asia"]
