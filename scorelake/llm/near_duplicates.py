@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.llm import tables, words
@@ -164,6 +164,11 @@ def _blocks(members: DataFrame) -> DataFrame:
                     .otherwise(F.pmod(F.xxhash64("root"), F.lit(total // BLOCK_WINDOWS + 1))).alias("task")))
 
 
+def _place() -> Column:
+    """Order of documents, those without an id last."""
+    return F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``size``-word windows (A-Z lower-cased)
     have a Jaccard similarity of at least ``percent`` / 100, directly or
@@ -171,43 +176,43 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     Reads ``doc_id`` and ``text``; other columns are ignored. Returns a row per
     document: ``doc_id``, ``text_key`` (tells texts under one id apart),
-    ``n_shingles`` and ``component_id``, the smallest id of its group. A text
+    ``n_shingles``, ``component_id``, the smallest id of its group, and ``kept``:
+    whether it is the group's first text by id and key, null ids last. A text
     with fewer words than a window is one window. Empty and null texts have no
-    window and are linked with nothing. Null ids are allowed; a group of null
+    window, are linked with nothing and kept. Null ids are allowed; a group of null
     ids only has a null ``component_id``.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), tables.text_key(F.col("text")).alias("text_key"), "text")
     sketches = texts.mapInArrow(_sketcher(size), SKETCH_SCHEMA).checkpoint()
     sets = (sketches.where("n_shingles > 0").groupBy("set_id")
-            .agg(F.min("doc_id").alias("first_id"), F.first(F.struct("doc_id", "text_key")).alias("source"),
+            .agg(F.min(_place()).alias("source"),
                  F.first("node").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")))
-    members = sets.drop("bands", "first_id").join(_candidates(sets), "node").checkpoint()
+    members = sets.drop("bands").join(_candidates(sets), "node").checkpoint()
     work = _blocks(members)
     links = (texts.join(work, texts.doc_id.eqNullSafe(work.source.doc_id) & (texts.text_key == work.source.text_key))
              .select("task", "parts", "low", "high", "root", "set_id", "text")
              .groupBy("task", "parts", "low", "high").applyInArrow(_linker(size, percent), "a binary, b binary"))
     found = connected_components(links).toDF("set_id", "group")
-    grouped = (sets.select("set_id", "first_id").join(found, "set_id", "left")
+    grouped = (sets.select("set_id", "source").join(found, "set_id", "left")
                .withColumn("group", F.coalesce("group", "set_id")))
-    lowest = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    return (sketches.join(grouped.join(lowest, "group").select("set_id", "component_id"), "set_id", "left")
-            .select("doc_id", "text_key", "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+    lowest = grouped.groupBy("group").agg(F.min("source").alias("first"))
+    alone = F.col("n_shingles") == 0
+    return (sketches.join(grouped.join(lowest, "group").select("set_id", "first"), "set_id", "left")
+            .select("doc_id", "text_key", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+                    (alone | _place().eqNullSafe(F.col("first"))).alias("kept")))
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents nearly repeat another one? Three-word windows, 85 %;
     the document with the smallest id of a group is kept."""
     found = near_duplicates(tables.read(spark, base_dir, "documents"), size=3, percent=85)
-    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one
     with the smallest id. Rows repeated with id and text stay once."""
-    found = near_duplicates(docs, size, percent)
-    kept = (found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .groupBy("doc_id", "component_id").agg(F.min("text_key").alias("_key")).select(F.col("doc_id").alias("_id"), "_key"))
+    kept = near_duplicates(docs, size, percent).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
     return (docs.join(kept, docs.doc_id.eqNullSafe(kept["_id"]) & (tables.text_key(docs.text) == kept["_key"]))
             .dropDuplicates(["_id", "_key"]).drop("_id", "_key"))

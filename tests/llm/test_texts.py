@@ -203,3 +203,11 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
         found = {row.doc_id: row.component_id for row in near_duplicates.near_duplicates(docs, 3, 85).collect()}
         assert [found[k] for k in range(len(texts))] == expected
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_different_texts_under_one_id_stay(spark):
+    texts = [(None, "one two three"), (None, "four five six"), (None, "One two three"), (7, "seven eight"), (7, "nine ten"), (7, "Nine ten"),
+             (8, "four five six"), (None, ""), (7, " "), (7, "")]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    found = collections.Counter((row.doc_id, row.text.lower()) for row in near_duplicates.drop_near_duplicates(docs).collect())
+    assert found == collections.Counter([(None, "one two three"), (8, "four five six"), (7, "seven eight"), (7, "nine ten"), (None, ""), (7, " "), (7, "")])
