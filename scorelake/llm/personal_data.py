@@ -1,14 +1,16 @@
 """Personal data: patterns first, then the words that give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern. How
-strongly a word beside such a value reveals it is estimated from the corpus: the
-pointwise mutual information of word and value, against the information the
-value itself carries. A word that exceeds the disclosure threshold is marked as
-well. Sanitising replaces values by their kind and removes those words.
+strongly a word of the same text reveals such a value is estimated from the
+corpus: the pointwise mutual information of word and value, against the
+information the value itself carries. A word that exceeds the disclosure threshold
+is marked wherever a text with the value has it. Sanitising replaces values by their kind and removes those words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +26,9 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]+"
 
-# Characters on either side of a value that count as beside it.
-REACH = 48
-# Least distinct surroundings that show a word with a value.
+# Least distinct texts that show a word with a value.
 SUPPORT = 3
 SPAN = "struct<kind:string,start:bigint,end:bigint,value:string>"
 
@@ -44,8 +45,9 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def spans(text: Column, pattern: str, kind: str) -> Column:
-    """Matches of ``pattern`` with their places in code points, end exclusive.
+def spans(text: Column, pattern: str, kind: str, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """Matches of ``pattern`` with their places in code points, end exclusive;
+    with ``wanted``, only those whose value it accepts.
 
     The text between matches, which a split gives, and the matches themselves
     add up to the places."""
@@ -56,7 +58,8 @@ def spans(text: Column, pattern: str, kind: str) -> Column:
         begin = done["at"] + F.length(pair["gap"])
         end = begin + F.length(pair["value"])
         span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
+        longer = F.concat(done["found"], F.array(span))
+        return F.struct(end.alias("at"), (F.when(wanted(pair["value"]), longer).otherwise(done["found"]) if wanted else longer).alias("found"))
 
     pairs = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
     return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(pairs, start, step, lambda done: done["found"])).otherwise(
@@ -70,50 +73,49 @@ def _patterns(text: Column) -> Column:
     return F.concat(*[found(kind, pattern) for kind, pattern in PATTERNS.items()])
 
 
-def _beside(found: DataFrame) -> DataFrame:
-    """A row for each whole word beside a value, with its place in the text."""
-    near = found.select("doc_id", "text_key", "length", F.explode("near").alias("near")).select("doc_id", "text_key", "length", "near.*")
-    words = near.withColumn("word", F.explode(spans(F.col("around"), WORD, "term")))
-    start, end = F.col("from") + F.col("word.start"), F.col("from") + F.col("word.end")
-    whole = ((F.col("word.start") > 0) | (F.col("from") == 0)) & ((F.col("word.end") < F.length("around")) | (end == F.col("length")))
-    return (words.where(whole & ((end <= F.col("span.start")) | (start >= F.col("span.end"))))
-            .select("doc_id", "text_key", F.col("span.value").alias("value"), F.lower("word.value").alias("term"),
-                    F.xxhash64("around").alias("around"), start.alias("start"), end.alias("end")))
-
-
-def revealing_terms(beside: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``value``, ``term`` where the term carries at least ``threshold`` of
-    the value's information. Copies of one passage count once."""
-    seen = beside.select("value", "term", "around").distinct()
-    together = seen.groupBy("value", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= SUPPORT)
-    values = seen.select("value", "around").distinct().groupBy("value").agg(F.count("*").alias("n_value")).where(F.col("n_value") >= SUPPORT)
-    counts = docs.select(F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    total = counts.agg(F.sum("n_term").alias("n"))
-    information = F.log2(F.col("n") / F.col("n_value"))
-    shared = F.log2(F.col("n") * F.col("n_both") / (F.col("n_value") * F.col("n_term")))
-    return (together.join(values, "value").join(counts, "term").withColumn("n", F.lit(total.first()[0] or 0))
-            .where(shared >= threshold * information).select("value", "term"))
+def revealing_terms(texts: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
+    """``value`` and ``terms``, the lower-case words that carry at least
+    ``threshold`` of the value's information. All counts are of distinct texts.
+
+    ``texts`` has each ``text_key`` once, with its ``text``; ``found`` has
+    ``text_key`` and ``spans``."""
+    n = found.select("text_key").distinct().count()
+    held = found.select("text_key", F.explode(F.transform("spans", lambda s: s["value"])).alias("value")).distinct()
+    # A value that every text has carries no information.
+    values = held.groupBy("value").agg(F.count("*").alias("n_value")).where((F.col("n_value") >= SUPPORT) & (F.col("n_value") < n))
+    holders = held.join(values, "value").groupBy("text_key").agg(F.collect_list(F.struct("value", "n_value")).alias("values")).checkpoint()
+    words = F.explode(F.array_distinct(F.split(F.lower("text"), SPACE))).alias("term")
+    counts = texts.select(words).where("term <> ''").groupBy("term").agg(F.count("*").alias("n_term")).where(F.col("n_term") >= SUPPORT)
+    information = lambda n_value: F.log2(n / n_value)
+    reveals = lambda n_both, n_value: F.log2(n * n_both / (n_value * F.col("n_term"))) >= threshold * information(n_value) - 1e-9
+    # A word can't reveal a value if it wouldn't in the best case, when it stands in as many texts with it as there can be.
+    able = F.filter("values", lambda v: reveals(F.least(v["n_value"], F.col("n_term")), v["n_value"]))
+    together = (texts.join(holders, "text_key").select("values", words).join(counts, "term")
+                .select("term", "n_term", F.explode(able).alias("v")).groupBy("v.value", "v.n_value", "term", "n_term").agg(F.count("*").alias("n_both")))
+    return (together.where((F.col("n_both") >= SUPPORT) & reveals(F.col("n_both"), F.col("n_value")))
+            .groupBy("value").agg(F.collect_list("term").alias("terms")))
 
 
 def find_personal_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """A row per row of ``docs`` (``doc_id``, ``text``; other columns are
-    ignored): ``doc_id``, ``text_key``, ``spans`` by pattern and ``terms``, the
-    revealing words beside them that overlap none of them. Both are arrays of
-    kind, start, end and value. Null and empty texts have none."""
+    ignored): ``doc_id``, ``text_key``, ``spans`` by pattern and ``terms``, all
+    places of words that reveal one of the values and overlap none. Both are
+    arrays of kind, start, end and value. Null and empty texts have none."""
     ensure_checkpoint_dir(docs.sparkSession)
-    text = F.coalesce("text", F.lit(""))
-    begin = lambda s: F.greatest(s["start"] - REACH, F.lit(0))
-    near = F.transform("spans", lambda s: F.struct(
-        s.alias("span"), begin(s).alias("from"), F.substring(text, (begin(s) + 1).cast("int"), (s["end"] + REACH - begin(s)).cast("int")).alias("around")))
-    found = (docs.select("doc_id", "text", tables.text_key(F.col("text")).alias("text_key"), _patterns(text).alias("spans"))
-             .select("doc_id", "text_key", "spans", F.length(text).alias("length"), near.alias("near")).checkpoint())
-    beside = _beside(found)
-    terms = (beside.join(revealing_terms(beside, docs, threshold), ["value", "term"])
-             .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end", F.col("term").alias("value"))).alias("terms"))
-             .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "terms"))
+    docs = docs.select("doc_id", "text", tables.text_key(F.col("text")).alias("text_key"))
+    found = docs.select("doc_id", "text_key", _patterns(F.coalesce("text", F.lit(""))).alias("spans")).checkpoint()
+    # All steps on texts deal them out by their key, so they are shuffled once.
+    texts = docs.where("text is not null").select("text_key", "text").dropDuplicates(["text_key"])
+    held = (found.where(F.size("spans") > 0).dropDuplicates(["text_key"])
+            .select("text_key", "spans", F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"]))).alias("value")))
+    revealing = (held.join(revealing_terms(texts, found, threshold), "value").groupBy("text_key")
+                 .agg(F.array_distinct(F.flatten(F.collect_set("terms"))).alias("revealing"), F.first("spans").alias("spans")))
+    places = spans(F.col("text"), WORD, "term", lambda word: F.array_contains("revealing", F.lower(word)))
     apart = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (t["start"] < s["end"]) & (s["start"] < t["end"])))
-    return (found.join(terms, found.doc_id.eqNullSafe(terms["_id"]) & (found.text_key == terms["_key"]), "left")
-            .select("doc_id", "text_key", "spans", F.coalesce(F.array_sort(apart), F.array().cast(f"array<{SPAN}>")).alias("terms")))
+    terms = (texts.join(revealing, "text_key").withColumn("terms", places)
+             .select("text_key", F.transform(apart, lambda t: t.withField("value", F.lower(t["value"]))).alias("terms")))
+    return (found.join(terms, "text_key", "left")
+            .select("doc_id", "text_key", "spans", F.coalesce("terms", F.array().cast(f"array<{SPAN}>")).alias("terms")))
 
 
 def sanitise(text: Column, found: Column, terms: Column) -> Column:

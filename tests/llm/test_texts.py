@@ -99,6 +99,15 @@ def test_revealing_words_are_removed(spark):
     assert sum(" and " in text for text in out) == 6
 
 
+def test_revealing_words_are_removed_far_from_the_value(spark):
+    # Made-up person, named at the start of texts that end with the address.
+    filler = "this and that and more of it goes on for a while and then some "
+    texts = [f"Zorro wrote {filler * 3} number {k} me@example.org" for k in range(5)] + [f"number wrote {filler} {k}" for k in range(9)]
+    docs = rows(spark, texts).select(F.explode(F.array_repeat(F.struct("*"), 20)).alias("row")).select("row.*")
+    found = personal_data.find_personal_data(docs).where(F.size("spans") > 0).collect()
+    assert len(found) == 100 and all([(t.start, t.end, t.value) for t in row.terms] == [(0, 5, "zorro")] for row in found)
+
+
 def test_shards_are_even_and_whole(spark, texts):
     for data in (texts, texts[:5], []):
         mixed = sharding.shuffle_into_shards(rows(spark, data), 16, [F.col("text")], sharding.text_size(F.col("text")), bucket_bytes=2_000).collect()
