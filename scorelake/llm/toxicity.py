@@ -38,13 +38,16 @@ EDGES = ".,;:?!\"'()[]{}<>|*#%&$…»«-_/"
 
 _SPELLED = re.compile(r" (?:\S ){3,}")
 _STRETCHED = re.compile(r"(.)\1\1+")
+_DOUBLED = re.compile(r"([^\W\d_])\1")
+_AMOUNT = re.compile(r"[#$€+(-]*\d[\d.,:/%)$€+-]*")
+_MASKED_EDGE = re.compile(r"^[@$€!|+]|[@$€|+]$")
 _CODES = np.full(256, LETTERS - 1, np.int64)
 _CODES[[*range(9, 14), 32]] = 0
 _CODES[97:123] = _CODES[65:91] = np.arange(1, 27)
 
 
 def _code(letter: str) -> int:
-    return ord(letter) - 96 if "a" <= letter <= "z" else LETTERS - 1
+    return 0 if letter == " " else ord(letter) - 96 if "a" <= letter <= "z" else LETTERS - 1
 
 
 def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,39 +70,50 @@ def letter_model(docs: DataFrame) -> np.ndarray:
 
 
 class Restorer(dict):
-    """Plain form of a lower-case word; remembers what it has worked out."""
+    """Plain forms that a lower-case word may stand for; remembers what it has
+    worked out. A word with a doubled letter may be meant so, or with one."""
 
     def __init__(self, model: np.ndarray):
         super().__init__()
         self._model = model.tolist()
 
-    def __missing__(self, word: str) -> str:
+    def __missing__(self, word: str) -> set[str]:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        core = word.strip(EDGES)
-        stretched = _STRETCHED.search(core)
-        if not core.isalpha() and sum(map(str.isalpha, core)) > 1 or stretched and core.isalpha():
-            core = self.decode(word.rstrip(".,;:?!") if word[:1] in LOOKALIKES else core)
-        self[word] = core
-        return core
+        core, inner = word.strip(EDGES), word.strip(".,;:?\"'()[]{}").rstrip("!")
+        disguised = []
+        if not _AMOUNT.fullmatch(inner):
+            if core and not core.isalpha() or core.isalpha() and _STRETCHED.search(core):
+                disguised.append(word.rstrip(".,;:?!") if word[:1] in LOOKALIKES else core)
+            if len(inner) > 1 and _MASKED_EDGE.search(inner):
+                disguised.append(inner)
+        found = {self.decode(form) for form in disguised} or {core}
+        found.update(self.decode(form, single=True) for form in disguised or [core] if _DOUBLED.search(form))
+        self[word] = found
+        return found
 
     @staticmethod
-    def _readings(word: str) -> Iterator[list[tuple[str, float]]]:
+    def _readings(word: str, single: bool, breaks: bool) -> Iterator[list[tuple[str, float]]]:
         for run in re.finditer(r"(.)\1*", word, re.DOTALL):
             sign, count = run[1], len(run[0])
             stands = [(letter, -1.0) for letter in LOOKALIKES.get(sign, "")] or [(sign, 0.0 if sign.isalpha() else -6.0)]
             if sign in SEPARATORS:
                 stands.append(("", -2.0))
-            if count > 2:
+            if breaks:
+                stands += [(letter + " ", cost) for letter, cost in stands if letter]
+            if count > 2 and not breaks:
                 yield stands + [(letter * 2, cost - 1.0) for letter, cost in stands if letter]
+            elif count == 2 and single and sign.isalpha():
+                yield [(letter, cost - 2.5) for letter, cost in stands] + [(letter * 2, cost) for letter, cost in stands]
             else:
                 yield from [stands] * count
 
-    def decode(self, word: str) -> str:
+    def decode(self, word: str, single: bool = False, breaks: bool = False) -> str:
         """The likeliest reading of ``word``. A path ends in its last two
-        letters; of paths that end alike only the best goes on."""
+        letters; of paths that end alike only the best goes on. With ``single``
+        a doubled letter may stand for one, with ``breaks`` words may end inside."""
         paths = {(0, 0): (0.0, None)}
-        for stands in self._readings(word):
+        for stands in self._readings(word, single, breaks):
             after: dict = {}
             for (first, second), (score, path) in paths.items():
                 for letters, cost in stands:
@@ -121,9 +135,12 @@ class Restorer(dict):
     def words(self, text: str | None) -> set[str]:
         """Distinct plain words of a text, spelled-out ones joined."""
         raw = (text or "").lower().split()
-        found = set(map(self.__getitem__, set(raw)))
+        found = set().union(*map(self.__getitem__, set(raw)))
         for run in _SPELLED.findall(f" {' '.join(raw)} "):
-            found.add(self.decode(run.replace(" ", "")))
+            letters = run.replace(" ", "")
+            found.update([self.decode(letters), *self.decode(letters, breaks=True).split()])
+            if letters[0] in "ai":  # may be a word of its own
+                found.add(self.decode(letters[1:]))
         return found
 
 

@@ -125,6 +125,10 @@ def test_disguised_words_are_restored(spark, sf01):
     restore = toxicity.Restorer(toxicity.letter_model(docs))
     for text in ("such an 1d10t", "an i d i o t here", "idiooooot", "i.d.i.o.t"):
         assert "idiot" in restore.words(text)
+    # Made-up disguises.
+    for text, word in (("what a m o r o n he is", "moron"), ("I m o r o n", "moron"), ("1d107", "idiot"), ("@$$", "ass"), ("iddioot", "idiot"), ("a$$", "ass")):
+        assert word in restore.words(text), (text, restore.words(text))
+    assert "letter" in restore.words("a letter") and restore.words("455 2019") == {"455", "2019"}
     assert restore.words(None) == set()
 
 
