@@ -1,10 +1,9 @@
 """Collocations: phrases whose words meet far more often than chance.
 
-A task sorts the words of its texts, each with up to two words that follow it,
-and counts them in runs; a shorter phrase is a prefix of such runs. The counts
-are then streams of phrases, sorted once by first part and once by last part.
-Merge joins walk through them in step, and find the counts of left parts, right
-parts and longer phrases. No task holds a table of counts.
+Tasks sort the phrases of their texts and count them in runs. The counts are then
+streams of phrases, sorted once by first part and once by last part. Merge joins
+walk through them in step, and find the counts of left parts, right parts and
+longer phrases. No task holds a table of counts.
 """
 
 from __future__ import annotations
@@ -21,9 +20,11 @@ from scorelake.llm import tables, words
 from scorelake.operators.topk import top_k_per_group
 from scorelake.workspace import ensure_checkpoint_dir
 
-# Bytes of text and number of words that are counted at once.
+# Bytes of text whose pairs are counted at once, and phrases of three words.
 SLICE_BYTES = 8_000_000
-RUN_WORDS = 1_000_000
+RUN = 500_000
+# Bits of the filter of frequent pairs, as a power of two. It has this size however large the corpus is.
+FILTER_BITS = 26
 
 # What each byte is: 0 part of a word, 1 between words, 2 end of a piece.
 _KIND = np.zeros(256, np.uint8)
@@ -33,41 +34,84 @@ _KIND[[ord(mark) for mark in ".,;:!?\n\v\f\r"]] = 2
 COUNTS_SCHEMA = "lang string, phrase string, n bigint"
 
 
-def _phrases(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Distinct runs of a word and the two after it, cut at the end of its
-    piece, and how often each occurs."""
-    kinds = _KIND[data]
-    spaced = np.where(kinds == 0, words.lower_ascii(data), 32).astype(np.uint8)
-    starts, ends, first = words.word_spans(spaced, offsets)
-    piece = np.cumsum(kinds == 2)[starts] + np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-    letters, lengths = spaced[kinds == 0], ends - starts
-    begins = np.append(0, np.cumsum(lengths))
-    for low in range(0, len(starts), RUN_WORDS):
-        high, far = min(low + RUN_WORDS, len(starts)), min(low + RUN_WORDS + 2, len(starts))
-        own = letters[begins[low]:begins[far]]
-        found = pa.LargeStringArray.from_buffers(far - low, pa.py_buffer((begins[low:far + 1] - begins[low]).astype(np.int64)),
-                                                 pa.py_buffer(own)).dictionary_encode()
-        word = np.zeros(high - low + 2, np.int64)
-        word[:far - low] = found.indices.to_numpy() + 1
-        near = np.full(high - low + 2, -1, np.int64)
-        near[:far - low] = piece[low:far]
-        here, base = near[:-2], len(found.dictionary) + 1
-        second = np.where(near[1:-1] == here, word[1:-1], 0)
-        third = np.where(near[2:] == here, word[2:], 0)
-        keys, counts = np.unique((word[:-2] * base + second) * base + third, return_counts=True)
-        parts = [pa.array(part - 1, mask=part == 0) for part in (keys // base ** 2, keys // base % base, keys % base)]
-        named = [found.dictionary.take(part) for part in parts]
-        yield pc.binary_join_element_wise(*named, pa.scalar(" ", pa.large_string()), null_handling="skip"), counts
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray, pa.Array, np.ndarray]]:
+    """For about ``size`` bytes of one language: the language, the text with spaces
+    between words, starts and ends of words, the words, and the piece of each."""
     for batch in batches:
         for lang in batch.column("lang").unique():
             texts = batch.column("text").filter(pc.equal(batch.column("lang"), lang))
-            for _, _, data, offsets in tables.slices(texts, SLICE_BYTES):
-                for phrases, counts in _phrases(data, offsets):
-                    yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()] * len(counts), pa.string()), phrases.cast(pa.string()),
-                                                      pa.array(counts, pa.int64())], names=["lang", "phrase", "n"])
+            for _, _, data, offsets in tables.slices(texts, size):
+                kinds = _KIND[data]
+                spaced = np.where(kinds == 0, words.lower_ascii(data), 32).astype(np.uint8)
+                starts, ends, first = words.word_spans(spaced, offsets)
+                piece = np.cumsum(kinds == 2)[starts] + np.repeat(np.arange(len(offsets) - 1), np.diff(first))
+                bounds = np.append(0, np.cumsum(ends - starts)).astype(np.int64)
+                found = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(spaced[kinds == 0]))
+                yield lang.as_py(), spaced, starts, ends, found, piece
+
+
+def _counted(lang: str, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([lang] * len(counts), pa.string()), phrases.cast(pa.string()), pa.array(counts, pa.int64())],
+                                      names=["lang", "phrase", "n"])
+
+
+def _joined(dictionary: pa.Array, keys: np.ndarray, size: int) -> pa.Array:
+    parts = [dictionary.take(pa.array(keys // len(dictionary) ** k % len(dictionary))) for k in reversed(range(size))]
+    return pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string()))
+
+
+def _count_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of all words (without a phrase), of each word, and of pairs."""
+    for lang, *_, found, piece in _slices(batches, SLICE_BYTES):
+        if len(found):
+            encoded = found.dictionary_encode()
+            word, names = encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
+            yield _counted(lang, pa.nulls(1, pa.string()), np.array([len(word)]))
+            yield _counted(lang, names, np.bincount(word))
+            pairs, counts = np.unique((word[:-1] * len(names) + word[1:])[piece[:-1] == piece[1:]], return_counts=True)
+            yield _counted(lang, _joined(names, pairs, 2), counts)
+
+
+def _pair_slots(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Bit of the filter for each word and the one after it."""
+    return (words.window_hashes(words.word_hashes(data, starts, ends), 2) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
+
+def _slots_of_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, _, data, offsets in tables.slices(batch.column("phrase")):
+            starts, ends, first = words.word_spans(data, offsets)
+            yield pa.RecordBatch.from_arrays([pa.array(_pair_slots(data, starts, ends)[first[:-1]])], names=["slot"])
+
+
+def _pair_filter(pairs: DataFrame) -> np.ndarray:
+    """Bits that are set for every phrase of ``pairs``, and for few others."""
+    slot = F.col("slot") + 1
+    rows = (pairs.select("phrase").mapInArrow(_slots_of_pairs, "slot bigint").groupBy(F.bitmap_bucket_number(slot).alias("part"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect())  # 2^FILTER_BITS bits at most
+    bits = np.zeros((1 << FILTER_BITS >> 15, 1 << 12), np.uint8)
+    for row in rows:
+        bits[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    return bits.ravel()
+
+
+def _count_long(shared):
+    """Counts of phrases of three words whose pairs pass the filter."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = shared.value
+        for lang, data, starts, ends, found, piece in _slices(batches, tables.SLICE_BYTES):
+            if len(found) > 2:
+                slots = _pair_slots(data, starts, ends)
+                frequent = (bits[slots >> 3] >> (slots & 7) & 1).astype(bool)
+                at = np.flatnonzero(frequent[:-1] & frequent[1:] & (piece[:-2] == piece[2:]))
+                for start in range(0, len(at), RUN):
+                    own = at[start:start + RUN]
+                    encoded = found.take(pa.array(np.concatenate([own, own + 1, own + 2]))).dictionary_encode()
+                    first, second, third = encoded.indices.to_numpy().astype(np.int64).reshape(3, -1)
+                    size = len(encoded.dictionary)
+                    phrases, counts = np.unique((first * size + second) * size + third, return_counts=True)
+                    yield _counted(lang, _joined(encoded.dictionary, phrases, 3), counts)
+    return count
 
 
 def _words(phrase: str) -> Column:
@@ -77,13 +121,18 @@ def _words(phrase: str) -> Column:
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """``lang``, ``phrase``, ``n`` for phrases of one to three words that occur
     at least ``least`` times, and one row per language without a phrase, whose
-    ``n`` counts all words."""
+    ``n`` counts all words.
+
+    A phrase of three words is no more frequent than its pairs, so only those are
+    counted whose pairs may both be frequent."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    runs = texts.mapInArrow(_count, COUNTS_SCHEMA)
-    # A run counts for itself, for its first two words, for its first word, and for all words.
-    starts = F.array_distinct(F.array("phrase", F.substring_index("phrase", " ", 2), F.substring_index("phrase", " ", 1), F.lit(None)))
-    counted = runs.select("lang", F.explode(starts).alias("phrase"), "n").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return counted.where((F.col("n") >= least) | F.col("phrase").isNull())
+
+    def frequent(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | F.col("phrase").isNull())
+
+    short = frequent(texts.mapInArrow(_count_short, COUNTS_SCHEMA)).checkpoint()
+    shared = docs.sparkSession.sparkContext.broadcast(_pair_filter(short.where(_words("phrase") == 2)))
+    return short.union(frequent(texts.mapInArrow(_count_long(shared), COUNTS_SCHEMA)))
 
 
 def collocations(docs: DataFrame, least: int = 10, covered: int = 50, top: int = 2000) -> DataFrame:

@@ -4,6 +4,8 @@ import collections
 import random
 import re
 
+import numpy as np
+
 from scorelake.llm import collocations
 
 
@@ -45,13 +47,16 @@ def test_phrases_equal_plain_python(spark):
     assert collocations.collocations(docs.limit(0)).count() == 0
 
 
-def test_runs_of_words_join_without_a_gap(spark, monkeypatch):
-    docs = spark.createDataFrame([("en", "one two three four " * 40)], "lang string, text string")
-    whole = {tuple(row) for row in collocations.phrase_counts(docs, 1).collect()}
-    batches = [docs.select("lang", "text").toArrow().to_batches()[0]]
-    monkeypatch.setattr(collocations, "RUN_WORDS", 7)
+def test_runs_and_a_full_filter_change_nothing(spark, monkeypatch):
+    docs = spark.createDataFrame([("en", "one two three four " * 40), ("en", "one two five")], "lang string, text string")
+    whole = {tuple(row) for row in collocations.phrase_counts(docs, 2).collect()}
+    monkeypatch.setattr(collocations, "_pair_filter", lambda pairs: np.full(1 << collocations.FILTER_BITS >> 3, 255, np.uint8))
+    assert {tuple(row) for row in collocations.phrase_counts(docs, 2).collect()} == whole
+    batches = docs.select("lang", "text").toArrow().to_batches()
+    everything = type("Shared", (), {"value": np.full(1 << collocations.FILTER_BITS >> 3, 255, np.uint8)})
+    monkeypatch.setattr(collocations, "RUN", 7)
     counts = collections.Counter()
-    for batch in collocations._count(iter(batches)):
+    for batch in collocations._count_long(everything)(iter(batches)):
         for row in batch.to_pylist():
             counts[row["phrase"]] += row["n"]
-    assert {(phrase, n) for _, phrase, n in whole if phrase and phrase.count(" ") == 2} == {(p, n) for p, n in counts.items() if p.count(" ") == 2}
+    assert {(phrase, n) for _, phrase, n in whole if phrase and phrase.count(" ") == 2} == {(p, n) for p, n in counts.items() if n > 1}
