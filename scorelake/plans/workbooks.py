@@ -166,13 +166,13 @@ def write_bronze(bronze: DataFrame, path: str) -> DataFrame:
     return bronze.sparkSession.read.schema(bronze.schema).parquet(path)
 
 
-def write_current_bronze(spark: SparkSession, base_dir: str, path: str, report_path: str) -> DataFrame:
-    """Reshape the current workbooks and replace bronze at ``path``.
+def write_sheets_bronze(cells: DataFrame, path: str, report_path: str) -> DataFrame:
+    """Reshape all sheets of ``cells`` and replace bronze at ``path``.
 
     Failing sheets are skipped whole and listed at ``report_path``. Bronze comes
     first: without any row it raises, and both earlier tables stay as they were.
     """
-    cells = reshape.exclude_sheets(current_cells(spark, base_dir))
+    spark, cells = cells.sparkSession, reshape.exclude_sheets(cells)
     headers, failed, cached = reshape.prepare_sheets(cells)
     try:
         bronze = write_bronze(reshape.to_bronze(cells, headers=headers), path)
@@ -184,6 +184,11 @@ def write_current_bronze(spark: SparkSession, base_dir: str, path: str, report_p
             df.unpersist()
 
 
+def write_current_bronze(spark: SparkSession, base_dir: str, path: str, report_path: str) -> DataFrame:
+    """Bronze of the current workbooks, see ``write_sheets_bronze``."""
+    return write_sheets_bronze(current_cells(spark, base_dir), path, report_path)
+
+
 def workbook_to_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current workbooks' province sheets to one long bronze table, written
     to the bronze layer; failing sheets are reported and skipped."""

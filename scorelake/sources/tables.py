@@ -44,11 +44,19 @@ UPLOAD_LINES_SCHEMA = T.StructType([
     T.StructField("received_at", T.TimestampType(), True),
 ])
 
+WORKBOOK_CONTENTS_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType(), True),
+    T.StructField("path", T.StringType(), True),
+    T.StructField("uploaded_at", T.TimestampType(), True),
+    T.StructField("content", T.BinaryType(), True),
+])
+
 SCHEMAS = {
     "bronze_rows": BRONZE_SCHEMA,
     "workbook_files": WORKBOOK_FILES_SCHEMA,
     "workbook_cells": WORKBOOK_CELLS_SCHEMA,
     "upload_lines": UPLOAD_LINES_SCHEMA,
+    "workbook_contents": WORKBOOK_CONTENTS_SCHEMA,
 }
 
 
@@ -78,3 +86,7 @@ def read_workbook_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_upload_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "upload_lines")
+
+
+def read_workbook_contents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "workbook_contents")

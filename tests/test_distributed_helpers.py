@@ -51,5 +51,5 @@ def test_join_small_both_paths(spark):
     big = spark.createDataFrame([(i % 5, i) for i in range(50)], "k int, v int")
     small = spark.createDataFrame([(k, f"n{k}") for k in range(4)], "k int, name string")
     broadcast = sorted(join_small(big, small, "k").collect())
-    shuffled = sorted(join_small(big, small, "k", max_rows=0).collect())
+    shuffled = sorted(join_small(big, small, "k", max_bytes=0).collect())
     assert broadcast == shuffled and len(broadcast) == 40
