@@ -239,15 +239,20 @@ SELECT * FROM t WHERE rank <= 10 UNION ALL SELECT * FROM b WHERE rank <= 10
 """
 
 
-def red_label_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+def red_labels(silver: DataFrame) -> DataFrame:
     """Provinces ranked by their share of 'kurang'/'rendah' rows (ties share a rank)."""
-    per_province = (silver_rows(spark, base_dir).groupBy("provinsi")
+    per_province = (silver.groupBy("provinsi")
                     .agg(F.count(F.lit(1)).alias("total_rows"), F.count_if(is_bad()).alias("red_rows"))
                     .withColumn("red_share", F.col("red_rows") / F.col("total_rows")))
     # One row per province: the global ranking window sorts only these rows.
     return per_province.withColumn("rank", F.rank().over(Window.orderBy(F.desc("red_share"))).cast("bigint"))
 
 
+def red_label_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which provinces have the highest share of bad labels?"""
+    return red_labels(silver_rows(spark, base_dir))
+
+
 RED_LABEL_RANKING_SQL = f"""{SILVER_CTE},
 p AS (SELECT provinsi, count(*) AS total_rows,
              count(*) FILTER (WHERE label_capaian IN ('kurang', 'rendah')) AS red_rows FROM silver GROUP BY ALL)
@@ -271,13 +276,18 @@ FROM silver GROUP BY ALL
 """
 
 
-def indicator_critical_share(spark: SparkSession, base_dir: str) -> DataFrame:
+def indicator_shares(silver: DataFrame) -> DataFrame:
     """Rows, bad rows and percent bad per indicator nationwide."""
-    counts = (silver_rows(spark, base_dir).groupBy("kode_indikator", "indikator")
+    counts = (silver.groupBy("kode_indikator", "indikator")
               .agg(F.count(F.lit(1)).alias("rows"), F.count_if(is_bad()).alias("buruk")))
     return counts.withColumn("persentase_buruk", marts.percentage("buruk", "rows"))
 
 
+def indicator_critical_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which indicators most often carry bad labels?"""
+    return indicator_shares(silver_rows(spark, base_dir))
+
+
 INDICATOR_CRITICAL_SHARE_SQL = f"""{SILVER_CTE}
 SELECT kode_indikator, indikator, count(*) AS rows,
        count(*) FILTER (WHERE label_capaian IN ('kurang', 'rendah')) AS buruk,
@@ -286,12 +296,17 @@ FROM silver GROUP BY ALL
 """
 
 
-def province_performance_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+def province_ranking(silver: DataFrame) -> DataFrame:
     """Provinces ranked by percent good, best first (ties share a rank)."""
-    perf = marts.performance(silver_rows(spark, base_dir), ["provinsi"]).drop("buruk")
+    perf = marts.performance(silver, ["provinsi"]).drop("buruk")
     return perf.withColumn("rank", F.rank().over(Window.orderBy(F.desc("persentase_baik"))).cast("bigint"))
 
 
+def province_performance_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which provinces have the highest percentage of good rows?"""
+    return province_ranking(silver_rows(spark, base_dir))
+
+
 PROVINCE_PERFORMANCE_RANK_SQL = f"""{SILVER_CTE},
 p AS (SELECT provinsi, count(*) AS total, count(*) FILTER (WHERE label_capaian = 'baik') AS baik FROM silver GROUP BY ALL)
 SELECT provinsi, total, baik, baik / total * 100 AS persentase_baik,
@@ -300,11 +315,11 @@ FROM p
 """
 
 
-def district_inequality_index(spark: SparkSession, base_dir: str) -> DataFrame:
+def district_inequality(perf: DataFrame) -> DataFrame:
     """Spread, mean, deviation and coefficient of variation of district
     percentages of good labels, per province."""
     pct = F.col("persentase_baik")
-    stats = (_region_performance(spark, base_dir).groupBy("provinsi")
+    stats = (perf.groupBy("provinsi")
              .agg(F.count(F.lit(1)).alias("districts"), F.min(pct).alias("min_pct"),
                   F.max(pct).alias("max_pct"), F.avg(pct).alias("mean_pct"),
                   F.stddev_pop(pct).alias("std_pct")))
@@ -313,6 +328,11 @@ def district_inequality_index(spark: SparkSession, base_dir: str) -> DataFrame:
                         F.when(F.col("mean_pct") != 0, F.col("std_pct") / F.col("mean_pct")).alias("cv"))
 
 
+def district_inequality_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How unequal are the districts of each province?"""
+    return district_inequality(_region_performance(spark, base_dir))
+
+
 DISTRICT_INEQUALITY_INDEX_SQL = f"""{REGION_CTE}
 SELECT provinsi, count(*) AS districts, min(persentase_baik) AS min_pct, max(persentase_baik) AS max_pct,
        max(persentase_baik) - min(persentase_baik) AS spread, avg(persentase_baik) AS mean_pct,
@@ -322,6 +342,52 @@ FROM region GROUP BY ALL
 """
 
 
+def inequality_parts(silver: DataFrame) -> DataFrame:
+    """Variance of district shares of good rows per indicator code, and the part
+    of it that lies between provinces. Each silver row weighs the same.
+
+    Windows run over one row per district and code.
+    """
+    districts = (silver.groupBy("kode_indikator", "provinsi", "kabupaten_kota")
+                 .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_good()).alias("good")))
+    province, nation = Window.partitionBy("kode_indikator", "provinsi"), Window.partitionBy("kode_indikator")
+    shares = districts.withColumns({
+        "district_share": F.col("good") / F.col("n"),
+        "province_share": F.sum("good").over(province) / F.sum("n").over(province),
+        "good_share": F.sum("good").over(nation) / F.sum("n").over(nation)})
+
+    def variance(share: str) -> F.Column:
+        apart = F.col(share) - F.col("good_share")
+        return F.sum(F.col("n") * apart * apart) / F.sum("n")
+
+    parts = shares.groupBy("kode_indikator").agg(F.sum("n").alias("rows"), F.first("good_share").alias("good_share"),
+                                                 variance("district_share").alias("total_variance"), variance("province_share").alias("between"))
+    # Rounding must not lift the part above the whole.
+    return (parts.withColumn("between_variance", F.least("between", "total_variance")).drop("between")
+            .withColumn("between_share", F.when(F.col("total_variance") > 0, F.col("between_variance") / F.col("total_variance"))))
+
+
+def inequality_decomposition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Does inequality between districts lie between provinces or inside them?"""
+    return inequality_parts(silver_rows(spark, base_dir))
+
+
+INEQUALITY_DECOMPOSITION_SQL = f"""{SILVER_CTE},
+d AS (SELECT kode_indikator, provinsi, kabupaten_kota, count(*) AS n, count(*) FILTER (WHERE label_capaian = 'baik') AS good
+      FROM silver GROUP BY ALL),
+p AS (SELECT kode_indikator, provinsi, sum(n) AS n, sum(good) / sum(n) AS share FROM d GROUP BY ALL),
+k AS (SELECT kode_indikator, sum(n) AS n, sum(good) / sum(n) AS share FROM d GROUP BY ALL),
+t AS (SELECT d.kode_indikator, sum(d.n * pow(d.good / d.n - k.share, 2)) / any_value(k.n) AS v
+      FROM d JOIN k ON d.kode_indikator IS NOT DISTINCT FROM k.kode_indikator GROUP BY ALL),
+b AS (SELECT p.kode_indikator, sum(p.n * pow(p.share - k.share, 2)) / any_value(k.n) AS v
+      FROM p JOIN k ON p.kode_indikator IS NOT DISTINCT FROM k.kode_indikator GROUP BY ALL)
+SELECT k.kode_indikator, CAST(k.n AS BIGINT) AS rows, k.share AS good_share, t.v AS total_variance, b.v AS between_variance,
+       CASE WHEN t.v > 0 THEN b.v / t.v END AS between_share
+FROM k JOIN t ON t.kode_indikator IS NOT DISTINCT FROM k.kode_indikator
+JOIN b ON b.kode_indikator IS NOT DISTINCT FROM k.kode_indikator
+"""
+
+
 def district_indicator_pct(silver: DataFrame) -> DataFrame:
     """Percent good per (province, district, indicator code), codes non-null."""
     return (silver.where(F.col("kode_indikator").isNotNull())

@@ -75,6 +75,38 @@ def publish(df: DataFrame, path: str, table: str | None = None, jdbc_url: str |
     return written
 
 
+def replace_tables(frames: dict[str, DataFrame], jdbc_url: str | None = None, properties: dict[str, str] | None = None) -> None:
+    """Replace the rows of several SQL tables, all or none.
+
+    Each frame goes to a table of its own beside the target, ``<table>_next``. Only
+    when all are there, one transaction puts their rows in place of the old ones. A
+    target that doesn't exist yet is created empty; its columns stay from then on.
+    """
+    spark = next(iter(frames.values())).sparkSession
+    url = jdbc_url or default_jdbc_url(spark)
+    properties = default_jdbc_properties(spark) if properties is None else properties
+    for table, df in frames.items():
+        write_jdbc(df, url, f"{table}_next", properties)
+    for table, df in frames.items():
+        df.limit(0).write.jdbc(url=url, table=table, mode="append", properties=properties)
+    options = spark._jvm.java.util.Properties()
+    for name, value in properties.items():
+        options.setProperty(name, value)
+    connection = spark._jvm.java.sql.DriverManager.getConnection(url, options)
+    try:
+        connection.setAutoCommit(False)
+        statement = connection.createStatement()
+        for table in frames:
+            statement.executeUpdate(f"DELETE FROM {table}")
+            statement.executeUpdate(f"INSERT INTO {table} SELECT * FROM {table}_next")
+        connection.commit()
+    except Exception:
+        connection.rollback()
+        raise
+    finally:
+        connection.close()
+
+
 def object_store_conf(endpoint: str, access_key: str, secret_key: str,
                       path_style: bool = True) -> dict[str, str]:
     """Session settings that point ``s3a://`` paths at an S3-compatible store.
