@@ -16,35 +16,47 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.llm import tables
+from scorelake.llm.caches import WordCache
 from scorelake.llm.token_counts import load_model
 
-# Characters of text that are cut into words at once, characters whose suffixes
-# are sorted at once, and words a worker remembers.
-TEXT_CHARS = 6_000_000
+# Characters of text that are cut into words at once, and characters whose suffixes
+# are sorted at once.
+TEXT_CHARS = 2_000_000
 CHUNK_CHARS = 200_000
-CACHED_WORDS = 400_000
 # Slots, as a power of two, for pairs of pieces a worker has compared.
 PAIR_BITS = 20
 
 
-class Codec:
+class Decoder:
+    """Texts of piece ids: a table of what each piece stands for."""
+
+    def __init__(self, model: bytes):
+        library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        names = [library.id_to_piece(k) for k in range(library.get_piece_size())]
+        self._parts = [b"" if library.is_control(k) else name.replace("▁", " ").encode() for k, name in enumerate(names)]
+        for value in range(256):
+            self._parts[library.piece_to_id(f"<0x{value:02X}>")] = bytes([value])
+
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(map(self._parts.__getitem__, ids.tolist())).decode(errors="replace")[1:]
+
+
+class Codec(Decoder):
     """Encodes and decodes texts with a byte-pair model of the sentencepiece
     library that has byte pieces, as the library does by default."""
 
     def __init__(self, model: bytes):
+        super().__init__(model)
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         count = library.get_piece_size()
         names = [library.id_to_piece(k) for k in range(count)]
         plain = [k for k in range(count) if not (library.is_control(k) or library.is_unknown(k) or library.is_unused(k) or library.is_byte(k))]
         self._ids = {names[k]: k for k in plain}
         self._bytes = np.array([library.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
-        self._parts = [b"" if library.is_control(k) else name.replace("▁", " ").encode() for k, name in enumerate(names)]
-        for value, k in enumerate(self._bytes):
-            self._parts[k] = bytes([value])
         letters = sorted({letter for name in self._ids for letter in name})
         self._alphabet = np.array([ord(letter) for letter in letters], np.uint32)
         self._span = max(map(len, self._ids))
@@ -61,7 +73,7 @@ class Codec:
         self._high = self._text_keys(np.where(cut, self._keys, 0xFFFF))
         self._learn_merges({k: -library.get_score(k) for k in plain})
         self._compared = np.full(1 << PAIR_BITS, -1)
-        self._words: dict[str, bytes] = {"": b""}
+        self._words = WordCache()
 
     def _codes(self, text: str) -> np.ndarray:
         """Places of characters in the model's alphabet from 2; 0 between words,
@@ -149,7 +161,7 @@ class Codec:
             self._compared[slots[new]] = pairs[new] << 1 | answers[new]
         return answers
 
-    def _encode_words(self, found: list[str]) -> None:
+    def _encode_words(self, found: list[str]) -> dict[str, bytes]:
         text = "\0".join(found) + "\0"
         codes = self._codes(text)
         # A zero byte inside a word is a character without a piece.
@@ -189,11 +201,12 @@ class Codec:
         ids = last[places].astype(np.int32)
         groups = np.append(0, np.searchsorted(places, ends, "right"))
         data, cuts = ids.tobytes(), (ids.itemsize * groups).tolist()
-        self._words.update(zip(found, [data[a:b] for a, b in zip(cuts, cuts[1:])]))
+        encoded = dict(zip(found, [data[a:b] for a, b in zip(cuts, cuts[1:])]))
         for k in np.unique(np.searchsorted(ends, places[ids == self._unknown])).tolist():
             own = range(groups[k], groups[k + 1])
-            self._words[found[k]] = np.concatenate([self._bytes[list(text[places[p] - 1].encode())] if ids[p] == self._unknown else ids[p:p + 1]
-                                                    for p in own]).tobytes()
+            encoded[found[k]] = np.concatenate([self._bytes[list(text[places[p] - 1].encode())] if ids[p] == self._unknown else ids[p:p + 1]
+                                                for p in own]).tobytes()
+        return encoded
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of each text; none for an empty or null one."""
@@ -208,23 +221,24 @@ class Codec:
     def _encode_texts(self, texts: list[str | None]) -> list[np.ndarray]:
         # A word begins with all spaces before it; the text itself with one more.
         cut = [f"▁{text}".replace(" ", "▁").replace("▁", " ▁").replace("▁ ▁", "▁▁").replace("▁ ▁", "▁▁").split(" ") if text else [] for text in texts]
-        new = set().union(*cut).difference(self._words)
-        if len(self._words) + len(new) > CACHED_WORDS:
-            self._words = {"": b""}
-            new = set().union(*cut) - {""}
+        words = set().union(*cut) - {""}
+        known = {word: self._words[word] for word in words if word in self._words} | {"": b""}
         chunk, size = [], 0
-        for word in new:
+        for word in words.difference(known):
             chunk.append(word)
             size += len(word) + 1
             if size >= CHUNK_CHARS:
-                self._encode_words(chunk)
+                known.update(self._learn(chunk))
                 chunk, size = [], 0
         if chunk:
-            self._encode_words(chunk)
-        return [np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.int32) for words in cut]
+            known.update(self._learn(chunk))
+        return [np.frombuffer(b"".join(map(known.__getitem__, own)), np.int32) for own in cut]
 
-    def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self._parts.__getitem__, ids.tolist())).decode(errors="replace")[1:]
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
+        encoded = self._encode_words(words)
+        for word, ids in encoded.items():
+            self._words.keep(word, ids, len(ids))
+        return encoded
 
 
 def encoder(model: bytes):
@@ -241,7 +255,7 @@ def decoder(model: bytes):
     """A column function from piece ids to the text."""
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = Codec(model)
+        codec = Decoder(model)
         for rows in batches:
             yield pd.Series([None if ids is None else codec.decode(np.asarray(ids)) for ids in rows], dtype=object)
     return decode
@@ -253,10 +267,20 @@ def with_piece_ids(docs: DataFrame, model_path: str, name: str = "piece_ids") ->
     return docs.withColumn(name, encoder(load_model(model_path))("text"))
 
 
+def _checked_encoder(model: bytes):
+    """Piece ids of a text, and whether they decode to it. One worker does both."""
+    @F.pandas_udf("piece_ids array<int>, restored boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = Codec(model)
+        for texts in batches:
+            ids = codec.encode(texts.tolist())
+            restored = [codec.decode(found) == (text or "") for found, text in zip(ids, texts)]
+            yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "restored": restored})
+    return encode
+
+
 def document_pieces(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """The piece ids of each document, and whether they decode to its text."""
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    text: Column = F.coalesce("text", F.lit(""))
-    found = with_piece_ids(tables.read(spark, base_dir, "documents").select("doc_id", "text"), path)
-    return found.select("doc_id", F.size("piece_ids").cast("bigint").alias("n_pieces"), "piece_ids",
-                        (decoder(load_model(path))("piece_ids") == text).alias("restored"))
+    docs = tables.read(spark, base_dir, "documents").select("doc_id", _checked_encoder(load_model(path))("text").alias("found"))
+    return docs.select("doc_id", F.size("found.piece_ids").cast("bigint").alias("n_pieces"), "found.piece_ids", "found.restored")

@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.llm import tables
+from scorelake.llm.caches import WordCache
 
-# Bounds of what one part reports, of the shared table, and of a worker's cache.
+# Bounds of what one part reports and counts, and of the shared table.
 FREQUENT_OF_PART = 4_096
+COUNTED_WORDS = 500_000
 FREQUENT_WORDS = 65_536
-CACHED_WORDS = 500_000
 
 _RUN = re.compile(" +[^ ]*")
 
@@ -41,20 +42,20 @@ def load_model(path: str) -> bytes:
     return model
 
 
-class WordLengths(dict):
+class WordLengths(WordCache):
     """Tokens of a word that follows one space; unknown words are encoded."""
 
     def __init__(self, model: bytes, frequent: dict[str, int] | None = None):
         self._encode = sentencepiece.SentencePieceProcessor(model_proto=model).encode
         self._frequent = dict(frequent or {})
         self._frequent[""] = len(self._encode("\n ")) - len(self._encode("\n"))
-        super().__init__(self._frequent)
+        super().__init__()
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-            self.update(self._frequent)
-        count = self[word] = len(self._encode(word))
+        count = self._frequent.get(word)
+        if count is None:
+            count = len(self._encode(word))
+        self.keep(word, count)
         return count
 
     def of_text(self, text: str | None) -> int:
@@ -71,8 +72,8 @@ def _frequent_of_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         for text in batch.column("text"):
             seen.update((text.as_py() or "").split(" "))
-            if len(seen) > CACHED_WORDS:
-                seen = Counter(dict(seen.most_common(CACHED_WORDS // 2)))
+            if len(seen) > COUNTED_WORDS:
+                seen = Counter(dict(seen.most_common(COUNTED_WORDS // 2)))
     top = [(word, n) for word, n in seen.most_common(FREQUENT_OF_PART) if n > 1 and len(word) <= 64]
     yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], names=["word", "n"])
 

@@ -9,9 +9,11 @@ weights, are learned from labelled documents and applied to the restored text.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from sys import getsizeof
 
 import numpy as np
 import pandas as pd
@@ -20,13 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.llm import tables
+from scorelake.llm.caches import WordCache
+
+log = logging.getLogger(__name__)
 
 # Labelled rows and marking words that the model is fitted on, at most.
 FITTED_ROWS = 20_000
 MARKING_WORDS = 500
 # Least log-likelihood ratio of a marking word.
 EVIDENCE = 9.0
-CACHED_WORDS = 300_000
 BEGINNINGS = (5, 6)
 
 # Letters that a character may stand for.
@@ -69,7 +73,7 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(2, keepdims=True))
 
 
-class Restorer(dict):
+class Restorer(WordCache):
     """Plain forms that a lower-case word may stand for; remembers what it has
     worked out. A word with a doubled letter may be meant so, or with one."""
 
@@ -77,9 +81,7 @@ class Restorer(dict):
         super().__init__()
         self._model = model.tolist()
 
-    def __missing__(self, word: str) -> set[str]:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
+    def __missing__(self, word: str) -> tuple[str, ...]:
         core, inner = word.strip(EDGES), word.strip(".,;:?\"'()[]{}").rstrip("!")
         disguised = []
         if not _AMOUNT.fullmatch(inner):
@@ -89,8 +91,9 @@ class Restorer(dict):
                 disguised.append(inner)
         found = {self.decode(form) for form in disguised} or {core}
         found.update(self.decode(form, single=True) for form in disguised or [core] if _DOUBLED.search(form))
-        self[word] = found
-        return found
+        plain = tuple(found)
+        self.keep(word, plain, getsizeof(plain) + sum(map(getsizeof, plain)))
+        return plain
 
     @staticmethod
     def _readings(word: str, single: bool, breaks: bool) -> Iterator[list[tuple[str, float]]]:
@@ -179,7 +182,8 @@ def _evidence(toxic: pd.Series, count: pd.Series, share: float) -> pd.Series:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = FITTED_ROWS) -> ToxicityModel:
     """Learn from at most ``limit`` rows of ``labels`` (``doc_id``, ``toxic``),
-    chosen by a hash of the id. Copies of a text count once."""
+    chosen by a hash of the id. Copies of a text count once. Without any usable
+    label nothing counts as toxic: all scores are 0, and a warning is logged."""
     letters = letter_model(docs)
     sample = (labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
@@ -194,7 +198,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = FITTED_ROWS) -
             .agg(F.max("toxic").alias("toxic"), F.first("text").alias("text"))
             .select("text_key", "toxic", plain_words("text").alias("words")).persist())
     count, toxic = rows.agg(F.count("*"), F.sum("toxic")).first()
-    share = ((toxic or 0) + 0.5) / (count + 1)
+    if not count:
+        log.warning("no labelled document: nothing will be found toxic")
+        rows.unpersist()
+        return ToxicityModel(letters, {}, float("-inf"))
+    share = (toxic + 0.5) / (count + 1)
     seen = (rows.select("toxic", F.explode("words").alias("word")).groupBy("word")
             .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).where(F.col("toxic") * -np.log(share) >= EVIDENCE).toPandas())
     seen["evidence"] = _evidence(seen["toxic"].astype(float), seen["n"].astype(float), share)
@@ -205,7 +213,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = FITTED_ROWS) -
     present = np.zeros((len(marked), len(chosen)))
     for k, found in enumerate(marked["words"]):
         present[k, [place[word] for word in found]] = 1
-    weights = _logistic(present, marked["toxic"].to_numpy(float)) if len(marked) else np.array([np.log(share / (1 - share))])
+    weights = _logistic(present, marked["toxic"].to_numpy(float))
     return ToxicityModel(letters, dict(zip(chosen, weights[:-1].tolist())), float(weights[-1]))
 
 

@@ -224,3 +224,17 @@ def test_different_texts_under_one_id_stay(spark):
     docs = spark.createDataFrame(texts, "doc_id bigint, text string")
     found = collections.Counter((row.doc_id, row.text.lower()) for row in near_duplicates.drop_near_duplicates(docs).collect())
     assert found == collections.Counter([(None, "one two three"), (8, "four five six"), (7, "seven eight"), (7, "nine ten"), (None, ""), (7, " "), (7, "")])
+
+
+def test_without_labels_nothing_is_toxic(spark):
+    docs = rows(spark, ODD)
+    model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
+    assert {row.toxicity for row in toxicity.with_toxicity(docs, model).collect()} == {0.0}
+
+
+def test_caches_forget_by_bytes():
+    from scorelake.llm.caches import WordCache
+    cache = WordCache(10_000)
+    for k in range(200):
+        cache.keep(f"{k:>1000}", k, 50)
+        assert len(cache) < 10 and cache[f"{k:>1000}"] == k
