@@ -115,7 +115,11 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     places = found.select("line_id", F.struct("doc_id", "text_key", "at").alias("place"), F.length("line").alias("length"))
     first = places.groupBy("line_id").agg(F.min("place").alias("place"), F.count("*").alias("n"))
     links = similar_lines(found.select("line_id", "line"))
-    through = links.join(first, links.b == first.line_id).groupBy(F.col("a").alias("line_id")).agg(F.min("place").alias("other"))
+    near = links.join(first.select(F.col("line_id").alias("b"), F.col("place").alias("near")), "b").checkpoint()
+    # A line goes only for the sake of one that stays: one without an earlier line like it.
+    going = (near.groupBy(F.col("a").alias("line_id")).agg(F.min("near").alias("near")).join(first, "line_id").where("near < place")
+             .select(F.col("line_id").alias("b")))
+    through = near.join(going, "b", "left_anti").groupBy(F.col("a").alias("line_id")).agg(F.min("near").alias("other"))
     lead = (first.join(through, "line_id", "left").where("n > 1 or other is not null")
             .select("line_id", F.least("place", F.coalesce("other", "place")).alias("lead")))
     repeats = places.join(lead, "line_id").where(~F.col("place").eqNullSafe(F.col("lead")))
@@ -176,8 +180,9 @@ def whole_copies(docs: DataFrame, found: DataFrame, size: int, percent: int) ->
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, keep_copies: tuple[int, int] | None = None) -> DataFrame:
     """``docs`` with each line that an earlier line repeats taken out of ``text``.
 
-    Earlier means a smaller ``doc_id``, or a smaller place in one text. Lines
-    under ``min_chars`` characters stay. Adds ``n_repeated_lines``. Null and
+    A line repeats another one if they are equal or one edit apart. Earlier means a
+    smaller ``doc_id`` (null first), or a smaller place in one text. No line goes
+    without one like it that stays. Lines under ``min_chars`` characters stay. Adds ``n_repeated_lines``. Null and
     empty texts stay as they are; rows that repeat id and text are treated alike.
 
     A later search for near duplicates can't recognise a copy that has lost its
@@ -185,6 +190,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, keep_copies
     of that search, a copy that it will find keeps the lines of its original.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    rows, docs = docs.select(F.struct("*").alias("row"), "doc_id", "text"), docs.select("doc_id", "text")
     found = repeated_lines(docs, min_chars)
     dropped = F.concat("_inner", _places(F.col("_copied")))
     if keep_copies:
@@ -194,10 +200,10 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, keep_copies
         found = found.join(whole, found["_id"].eqNullSafe(whole["_copy_id"]) & (found["_key"] == whole["_copy_key"]), "left")
         dropped = F.when(F.col("_whole"), F.concat("_inner", _places(others))).otherwise(dropped)
     found = found.select("_id", "_key", dropped.alias("_dropped"))
-    return (docs.join(found, _same(docs, found), "left")
-            .withColumn("text", _without(F.col("text"), F.col("_dropped")))
-            .withColumn("n_repeated_lines", F.greatest(F.coalesce(F.size("_dropped"), F.lit(0)), F.lit(0)).cast("bigint"))
-            .drop("_id", "_key", "_dropped"))
+    text = _without(F.col("text"), F.col("_dropped"))
+    return (rows.join(found, _same(rows, found), "left")
+            .select(F.col("row").withField("text", text).alias("row"), F.greatest(F.coalesce(F.size("_dropped"), F.lit(0)), F.lit(0)).cast("bigint").alias("count"))
+            .select("row.*", F.col("count").alias("n_repeated_lines")))
 
 
 def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -214,5 +214,5 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     """``docs`` with one document of each group of near duplicates, the one
     with the smallest id. Rows repeated with id and text stay once."""
     kept = near_duplicates(docs, size, percent).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    return (docs.join(kept, docs.doc_id.eqNullSafe(kept["_id"]) & (tables.text_key(docs.text) == kept["_key"]))
-            .dropDuplicates(["_id", "_key"]).drop("_id", "_key"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), tables.text_key(F.col("text")).alias("key"))
+    return rows.join(kept, rows.id.eqNullSafe(kept["_id"]) & (rows.key == kept["_key"])).dropDuplicates(["_id", "_key"]).select("row.*")

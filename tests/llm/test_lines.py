@@ -2,7 +2,7 @@
 
 import random
 
-from scorelake.llm import line_dedup
+from scorelake.llm import line_dedup, near_duplicates
 
 
 def edits(a, b):
@@ -50,3 +50,12 @@ def test_only_near_duplicates_keep_the_lines_of_their_original(spark):
     found = {row.doc_id: row.text for row in line_dedup.drop_repeated_lines(docs, keep_copies=(5, 80)).collect()}
     assert found == {0: texts[0], 1: line("c", 50), 2: texts[2]}
     assert [row.text for row in line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()] == [texts[0], line("c", 50), line("d", 9)]
+
+
+def test_a_line_goes_only_for_one_that_stays(spark):
+    lines = ["a line of words that ends in aaaa", "a line of words that ends in aaab", "a line of words that ends in aabb", "a line of words that ends in abbb"]
+    docs = spark.createDataFrame([(k, line, k, -k) for k, line in enumerate(lines)], "doc_id bigint, text string, _id int, _key int")
+    found = sorted(tuple(row) for row in line_dedup.drop_repeated_lines(docs).collect())
+    assert found == [(0, lines[0], 0, 0, 0), (1, "", 1, -1, 1), (2, lines[2], 2, -2, 0), (3, lines[3], 3, -3, 0)]
+    kept = sorted(tuple(row) for row in near_duplicates.drop_near_duplicates(docs).collect())
+    assert kept == [(k, line, k, -k) for k, line in enumerate(lines)]
