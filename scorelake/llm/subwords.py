@@ -15,9 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scorelake.llm import tables
 from scorelake.llm.caches import WordCache
@@ -241,13 +243,23 @@ class Codec(Decoder):
         return encoded
 
 
-def encoder(model: bytes):
-    """A column function from text to its piece ids."""
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def _encoding(model: bytes, name: str, checked: str | None = None):
+    """Adds piece ids to batches, in smaller batches of about ``TEXT_CHARS``; and
+    whether they decode to ``text``, if ``checked`` names a column for that."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(model)
-        for texts in batches:
-            yield pd.Series(codec.encode(texts.tolist()), dtype=object)
+        for batch in batches:
+            for start, end, _, _ in tables.slices(batch.column("text"), TEXT_CHARS):
+                part = batch.slice(start, end - start)
+                texts = part.column("text").to_pylist()
+                ids = codec.encode(texts)
+                bounds = np.append(0, np.cumsum([len(found) for found in ids])).astype(np.int32)
+                found = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids), pa.int32()))
+                columns, names = [*part.columns, found], [*part.schema.names, name]
+                if checked:
+                    columns.append(pa.array([codec.decode(own) == (text or "") for own, text in zip(ids, texts)]))
+                    names.append(checked)
+                yield pa.RecordBatch.from_arrays(columns, names=names)
     return encode
 
 
@@ -261,26 +273,19 @@ def decoder(model: bytes):
     return decode
 
 
-def with_piece_ids(docs: DataFrame, model_path: str, name: str = "piece_ids") -> DataFrame:
+def with_piece_ids(docs: DataFrame, model_path: str, name: str = "piece_ids", checked: str | None = None) -> DataFrame:
     """``docs`` with the ids of the pieces of ``text`` in column ``name``; an
-    empty array for empty and null texts."""
-    return docs.withColumn(name, encoder(load_model(model_path))("text"))
-
-
-def _checked_encoder(model: bytes):
-    """Piece ids of a text, and whether they decode to it. One worker does both."""
-    @F.pandas_udf("piece_ids array<int>, restored boolean")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codec = Codec(model)
-        for texts in batches:
-            ids = codec.encode(texts.tolist())
-            restored = [codec.decode(found) == (text or "") for found, text in zip(ids, texts)]
-            yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "restored": restored})
-    return encode
+    empty array for empty and null texts. With ``checked``, a column of that name
+    says whether the ids decode to the text (null: empty)."""
+    schema = T.StructType([*docs.schema.fields, T.StructField(name, T.ArrayType(T.IntegerType()))])
+    if checked:
+        schema = schema.add(checked, T.BooleanType())
+    return docs.mapInArrow(_encoding(load_model(model_path), name, checked), schema)
 
 
 def document_pieces(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """The piece ids of each document, and whether they decode to its text."""
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = tables.read(spark, base_dir, "documents").select("doc_id", _checked_encoder(load_model(path))("text").alias("found"))
-    return docs.select("doc_id", F.size("found.piece_ids").cast("bigint").alias("n_pieces"), "found.piece_ids", "found.restored")
+    docs = tables.read(spark, base_dir, "documents").select("doc_id", "text")
+    found = with_piece_ids(docs, path, checked="restored")
+    return found.select("doc_id", F.size("piece_ids").cast("bigint").alias("n_pieces"), "piece_ids", "restored")

@@ -238,3 +238,14 @@ def test_caches_forget_by_bytes():
     for k in range(200):
         cache.keep(f"{k:>1000}", k, 50)
         assert len(cache) < 10 and cache[f"{k:>1000}"] == k
+
+
+def test_pieces_of_a_table_decode(spark, model_path):
+    docs = rows(spark, ODD).repartition(2)
+    found = subwords.with_piece_ids(docs, model_path, "ids", checked="same")
+    decode = subwords.decoder(token_counts.load_model(model_path))
+    # The sign that stands for a space comes back as one.
+    for row in found.select("*", decode("ids").alias("back")).collect():
+        assert row.text_key == "x" and row.same == (row.back == (row.text or ""))
+        assert row.same or "▁" in row.text
+    assert subwords.with_piece_ids(docs.limit(0), model_path).count() == 0
