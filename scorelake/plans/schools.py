@@ -1,4 +1,4 @@
-"""One record per school: the register of schools, and report cards."""
+"""Jobs per school: the register of schools, report cards, and early warnings."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.functions.labels import is_bad, is_good
-from scorelake.operators.clean import normalize_text
-from scorelake.plans.silver_sql import clean_key_sql
+from scorelake.operators.clean import cast_columns, normalize_text
+from scorelake.plans.silver_sql import clean_key_sql, number_sql
 from scorelake.profile import DEFAULT_PROFILE
 from scorelake.sources.tables import read_bronze_rows
 from scorelake.streaming.merge import UPSERT_SILVER_LATEST_SQL, latest_rows, prepare
@@ -83,3 +83,43 @@ SELECT npsn, provinsi, kabupaten_kota, jenis_satuan_pendidikan, nama_satuan_pend
        list(row(kode_indikator, label_capaian, nilai_capaian, sekolah, sekolah_baik) ORDER BY kode_indikator) AS hasil
 FROM r GROUP BY ALL
 """
+
+
+# Differences below this are rounding.
+CLOSE = 1e-9
+
+
+def early_warnings(bronze: DataFrame) -> DataFrame:
+    """District means of the latest scores per indicator, now and if last year's
+    change repeats, beside the national ones. ``warning`` marks districts that are
+    at or above the national mean and would fall below it.
+
+    Sums are taken per district first; the nation is the sum of its districts.
+    """
+    latest = cast_columns(latest_rows(prepare(bronze)).select("npsn", "kode_indikator", "nilai_capaian", "perubahan_capaian"))
+    results = latest.where("nilai_capaian is not null and perubahan_capaian is not null").join(register(bronze).select("npsn", "provinsi", "kabupaten_kota"), "npsn")
+    districts = (results.groupBy("provinsi", "kabupaten_kota", "kode_indikator")
+                 .agg(F.count(F.lit(1)).alias("schools"), F.sum("nilai_capaian").alias("now"), F.sum(F.col("nilai_capaian") + F.col("perubahan_capaian")).alias("then")))
+    nation = districts.groupBy("kode_indikator").agg((F.sum("now") / F.sum("schools")).alias("national_score"),
+                                                     (F.sum("then") / F.sum("schools")).alias("national_projected"))
+    means = districts.join(nation, "kode_indikator").withColumns({"score": F.col("now") / F.col("schools"), "projected_score": F.col("then") / F.col("schools")})
+    falls = (F.col("score") > F.col("national_score") - CLOSE) & (F.col("projected_score") <= F.col("national_projected") - CLOSE)
+    return means.select("provinsi", "kabupaten_kota", "kode_indikator", "schools", "score", "projected_score", "national_score", "national_projected",
+                        falls.alias("warning"))
+
+
+def early_warning_districts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which districts would fall below the national level of an indicator?"""
+    return early_warnings(read_bronze_rows(spark, base_dir))
+
+
+EARLY_WARNING_DISTRICTS_SQL = f"""
+WITH latest AS ({UPSERT_SILVER_LATEST_SQL}), register AS ({SCHOOL_REGISTER_SQL}),
+n AS (SELECT npsn, kode_indikator, {number_sql('nilai_capaian')} AS a, {number_sql('perubahan_capaian')} AS b FROM latest),
+r AS (SELECT s.provinsi, s.kabupaten_kota, n.* FROM n JOIN register s USING (npsn) WHERE a IS NOT NULL AND b IS NOT NULL),
+k AS (SELECT kode_indikator, avg(a) AS national_score, avg(a + b) AS national_projected FROM r GROUP BY ALL),
+d AS (SELECT provinsi, kabupaten_kota, kode_indikator, count(*) AS schools, avg(a) AS score, avg(a + b) AS projected_score FROM r GROUP BY ALL)
+SELECT provinsi, kabupaten_kota, kode_indikator, schools, score, projected_score, national_score, national_projected,
+       score > national_score - 1e-9 AND projected_score <= national_projected - 1e-9 AS warning
+FROM d JOIN k USING (kode_indikator)
+"""

@@ -28,12 +28,18 @@ PRIORITY = ["loaded_at", "label_capaian", "nilai_capaian", "perubahan_capaian",
 COLUMNS = [*BRONZE_TEXT_COLUMNS, "loaded_at"]
 
 
-def latest_rows(df: DataFrame) -> DataFrame:
-    """One row per key: the greatest under PRIORITY (NULLs lowest)."""
-    best = df.groupBy(*KEY).agg(F.max(F.struct(*PRIORITY)).alias("_best"))
+def latest_rows(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per key (and per value of ``by``): the greatest under PRIORITY
+    (NULLs lowest)."""
+    best = df.groupBy(*KEY, *by).agg(F.max(F.struct(*PRIORITY)).alias("_best"))
     return best.select(*KEY, *[F.col(f"_best.{c}").alias(c) for c in PRIORITY]).select(*COLUMNS)
 
 
+def row_of_each_load(df: DataFrame) -> DataFrame:
+    """Per key, the row that counts in each load."""
+    return latest_rows(df, ("loaded_at",))
+
+
 def prepare(bronze: DataFrame) -> DataFrame:
     """Silver cleaning without deduplication; rows need both key columns."""
     cleaned = drop_unknown(normalize_text(bronze.select(*COLUMNS)))
@@ -91,28 +97,34 @@ def read_merged(spark: SparkSession, root: str, before: int | None = None,
     return spark.read.schema(BRONZE_SCHEMA).parquet(*chosen).select(*COLUMNS)
 
 
-def merge_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Merge one bronze batch as version ``batch_id`` of the buckets it touches."""
+def merge_batch(batch: DataFrame, batch_id: int, root: str, keep=latest_rows) -> None:
+    """Merge one bronze batch as version ``batch_id`` of the buckets it touches.
+    ``keep`` reduces rows of a key to those worth keeping."""
     spark = batch.sparkSession
-    best = latest_rows(prepare(batch)).withColumn("bucket", bucket_of()).persist()
+    best = keep(prepare(batch)).withColumn("bucket", bucket_of()).persist()
     try:
         touched = [r["bucket"] for r in best.select("bucket").distinct().collect()]  # at most BUCKETS
         current = read_merged(spark, root, before=batch_id, buckets=touched)
-        merged = latest_rows(current.unionByName(best.drop("bucket"))).withColumn("bucket", bucket_of())
+        merged = keep(current.unionByName(best.drop("bucket"))).withColumn("bucket", bucket_of())
         merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/v={batch_id}")
     finally:
         best.unpersist()
 
 
-def upsert_silver_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge bronze load batches into silver keyed by school and indicator."""
-    root = stream_root(spark, "silver_latest", table_path(base_dir, "bronze_rows"))
+def merged_bronze(spark: SparkSession, base_dir: str, job: str, keep=latest_rows) -> DataFrame:
+    """Merge the bronze loads that haven't been merged yet; returns the table."""
+    root = stream_root(spark, job, table_path(base_dir, "bronze_rows"))
     writer = stream_table(spark, base_dir, "bronze_rows").writeStream.foreachBatch(
-        lambda df, bid: merge_batch(df, bid, f"{root}/table"))
+        lambda df, bid: merge_batch(df, bid, f"{root}/table", keep))
     run_to_end(writer, f"{root}/_checkpoint")
     return read_merged(spark, f"{root}/table")
 
 
+def upsert_silver_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge bronze load batches into silver keyed by school and indicator."""
+    return merged_bronze(spark, base_dir, "silver_latest")
+
+
 # The same merge stated over the whole table: the greatest row per key.
 UPSERT_SILVER_LATEST_SQL = """WITH c AS (
       SELECT coalesce(nullif(lower(trim(provinsi, ' ')), ''), 'tidak diketahui') AS provinsi,
