@@ -21,8 +21,10 @@ from scorelake.operators.topk import top_k_per_group
 from scorelake.workspace import ensure_checkpoint_dir
 
 # Bytes of text whose pairs are counted at once, and phrases of three words.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 3_000_000
 RUN = 500_000
+# Rows that a task hands over at once.
+ROWS = 100_000
 # Bits of the filter of frequent pairs, as a power of two. It has this size however large the corpus is.
 FILTER_BITS = 26
 
@@ -44,20 +46,20 @@ def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[str,
                 kinds = _KIND[data]
                 spaced = np.where(kinds == 0, words.lower_ascii(data), 32).astype(np.uint8)
                 starts, ends, first = words.word_spans(spaced, offsets)
-                piece = np.cumsum(kinds == 2)[starts] + np.repeat(np.arange(len(offsets) - 1), np.diff(first))
+                piece = np.searchsorted(np.flatnonzero(kinds == 2), starts) + np.repeat(np.arange(len(offsets) - 1), np.diff(first))
                 bounds = np.append(0, np.cumsum(ends - starts)).astype(np.int64)
                 found = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(spaced[kinds == 0]))
                 yield lang.as_py(), spaced, starts, ends, found, piece
 
 
-def _counted(lang: str, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([lang] * len(counts), pa.string()), phrases.cast(pa.string()), pa.array(counts, pa.int64())],
-                                      names=["lang", "phrase", "n"])
-
-
-def _joined(dictionary: pa.Array, keys: np.ndarray, size: int) -> pa.Array:
-    parts = [dictionary.take(pa.array(keys // len(dictionary) ** k % len(dictionary))) for k in reversed(range(size))]
-    return pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string()))
+def _counted(lang: str, names: pa.Array, size: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows of phrases of ``size`` words, whose places in ``names`` are the digits
+    of their keys."""
+    for start in range(0, len(keys), ROWS):
+        own, n = keys[start:start + ROWS], pa.array(counts[start:start + ROWS], pa.int64())
+        parts = [names.take(pa.array(own // len(names) ** k % len(names))) for k in reversed(range(size))]
+        phrases = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string()))
+        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), phrases.cast(pa.string()), n], names=["lang", "phrase", "n"])
 
 
 def _count_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,10 +68,10 @@ def _count_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(found):
             encoded = found.dictionary_encode()
             word, names = encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
-            yield _counted(lang, pa.nulls(1, pa.string()), np.array([len(word)]))
-            yield _counted(lang, names, np.bincount(word))
+            yield pa.RecordBatch.from_pydict({"lang": [lang], "phrase": pa.nulls(1, pa.string()), "n": [len(word)]})
+            yield from _counted(lang, names, 1, np.arange(len(names)), np.bincount(word))
             pairs, counts = np.unique((word[:-1] * len(names) + word[1:])[piece[:-1] == piece[1:]], return_counts=True)
-            yield _counted(lang, _joined(names, pairs, 2), counts)
+            yield from _counted(lang, names, 2, pairs, counts)
 
 
 def _pair_slots(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -110,7 +112,7 @@ def _count_long(shared):
                     first, second, third = encoded.indices.to_numpy().astype(np.int64).reshape(3, -1)
                     size = len(encoded.dictionary)
                     phrases, counts = np.unique((first * size + second) * size + third, return_counts=True)
-                    yield _counted(lang, _joined(encoded.dictionary, phrases, 3), counts)
+                    yield from _counted(lang, encoded.dictionary, 3, phrases, counts)
     return count
 
 
