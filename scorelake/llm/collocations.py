@@ -20,8 +20,10 @@ from scorelake.llm import tables, words
 from scorelake.operators.topk import top_k_per_group
 from scorelake.workspace import ensure_checkpoint_dir
 
-# Bytes of text whose pairs are counted at once, and phrases of three words.
+# Bytes of text whose pairs are counted at once, bytes in which longer phrases are
+# sought at once, and longer phrases that are counted at once.
 SLICE_BYTES = 3_000_000
+LONG_SLICE_BYTES = 500_000
 RUN = 500_000
 # Rows that a task hands over at once.
 ROWS = 100_000
@@ -101,7 +103,7 @@ def _count_long(shared):
     """Counts of phrases of three words whose pairs pass the filter."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
-        for lang, data, starts, ends, found, piece in _slices(batches, tables.SLICE_BYTES):
+        for lang, data, starts, ends, found, piece in _slices(batches, LONG_SLICE_BYTES):
             if len(found) > 2:
                 slots = _pair_slots(data, starts, ends)
                 frequent = (bits[slots >> 3] >> (slots & 7) & 1).astype(bool)
