@@ -1,8 +1,8 @@
 """Documents that contain benchmark questions, also with other numbers or names.
 
 Texts are turned into templates: numbers, units and names become typed
-placeholders. A name is a capitalised word that the corpus rarely writes in lower
-case, wherever it stands in a sentence. Windows of template words are joined by hash with those of the
+placeholders. A name is a capitalised word, wherever it stands in a sentence, unless
+it is a word of the benchmark that the corpus often writes in lower case. Windows of template words are joined by hash with those of the
 benchmark. A question counts as found when most of its windows occur in a
 document and its placeholders are filled consistently: one value of the question
 always stands for the same value in one occurrence of it.
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.llm import tables, words
+from scorelake.workspace import ensure_checkpoint_dir
 
 # Text of questions that one pass over the documents looks for, at most.
 BLOCK_BYTES = 16 << 20
@@ -36,6 +37,9 @@ _TRAILING = np.isin(np.arange(256), np.frombuffer(b".,;:!?)\"'", np.uint8))
 _NO_WORDS = np.zeros(0, np.uint64)
 # A word is no name if at least this share of its uses is in lower case.
 ORDINARY_SHARE = 0.1
+# Words that a question needs to be looked for, and words besides names, numbers
+# and units that it needs to be recognised with other values.
+PLAIN_WORDS = 3
 
 
 def _hash_words(texts: list[str]) -> np.ndarray:
@@ -78,20 +82,29 @@ def template(data: np.ndarray, offsets: np.ndarray, ordinary: np.ndarray = _NO_W
     return np.select([number, unit, name], [NUMBER, UNIT, NAME], plain), plain, first
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, _, data, offsets in tables.slices(batch.column("text")):
-            plain, capital, *_ = _plain_words(data, offsets)
-            found, place = np.unique(plain, return_inverse=True)
-            large = np.bincount(place, capital, len(found)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(large), pa.array(np.bincount(place, minlength=len(found)))],
-                                             names=["word", "capital", "n"])
-
-
-def ordinary_words(docs: DataFrame) -> np.ndarray:
-    """Sorted hashes of the words that ``text`` has capitalised, but at least
-    ``ORDINARY_SHARE`` of the times in lower case."""
-    counts = (docs.select("text").mapInArrow(_count_words, "word bigint, capital bigint, n bigint")
+def _word_counter(shared: Broadcast):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        large, total = np.zeros(len(known), np.int64), np.zeros(len(known), np.int64)
+        for batch in batches:
+            for _, _, data, offsets in tables.slices(batch.column("text")):
+                plain, capital, *_ = _plain_words(data, offsets)
+                wanted = _contains(known, plain)
+                place = np.searchsorted(known, plain[wanted])
+                large += np.bincount(place, capital[wanted], len(known)).astype(np.int64)
+                total += np.bincount(place, minlength=len(known))
+        seen = total > 0
+        yield pa.RecordBatch.from_arrays([pa.array(values[seen]) for values in (known.view(np.int64), large, total)], names=["word", "capital", "n"])
+    return count
+
+
+def ordinary_words(docs: DataFrame, questions: list[str]) -> np.ndarray:
+    """Sorted hashes of the words of ``questions`` that ``text`` has capitalised,
+    but at least ``ORDINARY_SHARE`` of the times in lower case. All documents are
+    counted; what is returned depends on the questions' length only."""
+    data = np.frombuffer("\n".join(questions).encode(), np.uint8)
+    known = docs.sparkSession.sparkContext.broadcast(np.unique(_plain_words(data, np.array([0, len(data)]))[0]))
+    counts = (docs.select("text").mapInArrow(_word_counter(known), "word bigint, capital bigint, n bigint")
               .groupBy("word").agg(F.sum("capital").alias("capital"), F.sum("n").alias("n")))
     found = counts.where((F.col("capital") > 0) & (F.col("n") - F.col("capital") >= ORDINARY_SHARE * F.col("n"))).select("word").toArrow()
     return np.sort(found["word"].to_numpy().view(np.uint64))
@@ -101,23 +114,28 @@ def ordinary_words(docs: DataFrame) -> np.ndarray:
 class Questions:
     """Windows of benchmark questions, sorted by hash: ``item`` and ``place``
     say where a window stands; ``plain`` and ``slots`` hold its words and which
-    of them are placeholders. ``ordinary``: see ``template``."""
+    of them are placeholders. ``literal`` questions are found with their own
+    names and numbers only. ``ordinary``: see ``template``."""
 
     ids: list[int]
     n_windows: np.ndarray
+    literal: np.ndarray
     sizes: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
     ordinary: np.ndarray
 
 
-def index_questions(ids: list[int], texts: list[str | None], size: int, ordinary: np.ndarray = _NO_WORDS) -> Questions:
-    """Questions shorter than ``size`` words are one window of their length."""
+def index_questions(ids: list[int], texts: list[str | None], size: int, ordinary: np.ndarray = _NO_WORDS, least: int = PLAIN_WORDS) -> Questions:
+    """Questions shorter than ``size`` words are one window of their length.
+    Those with fewer than ``least`` words have none; those with fewer than
+    ``least`` besides placeholders are ``literal``, for too many texts are alike."""
     data = [(text or "").encode() for text in texts]
     offsets = np.concatenate(([0], np.cumsum([len(d) for d in data]))).astype(np.int64)
     typed, plain, first = template(np.frombuffer(b"".join(data), np.uint8), offsets, ordinary)
     found: dict[int, list] = {}
-    n_windows = np.zeros(len(ids), np.int64)
+    n_windows, literal = np.zeros(len(ids), np.int64), np.zeros(len(ids), bool)
     for item, (start, end) in enumerate(zip(first[:-1], first[1:])):
-        if end > start:
+        literal[item] = np.count_nonzero(typed[start:end] > NAME) < least
+        if end - start >= max(least, 1):
             width = min(size, end - start)
             windows = words.window_hashes(typed[start:end], width)
             n_windows[item] = len(windows)
@@ -125,7 +143,7 @@ def index_questions(ids: list[int], texts: list[str | None], size: int, ordinary
             found.setdefault(int(width), []).append(
                 (windows, np.full(len(windows), item), np.arange(len(windows)), plain[inside], typed[inside] <= NAME))
     joined = {width: [np.concatenate(part) for part in zip(*parts)] for width, parts in found.items()}
-    return Questions(ids, n_windows, {width: tuple(part[np.argsort(parts[0], kind="stable")] for part in parts) for width, parts in joined.items()}, ordinary)
+    return Questions(ids, n_windows, literal, {width: tuple(part[np.argsort(parts[0], kind="stable")] for part in parts) for width, parts in joined.items()}, ordinary)
 
 
 def _consistent(asked: np.ndarray, given: np.ndarray) -> np.ndarray:
@@ -186,6 +204,8 @@ def find_questions(questions: Questions, texts: pa.Array, percent: int) -> Itera
                 if 100 * len(np.unique(places[e])) < needed:
                     continue
                 given = plain[at[a:b, None] + np.arange(width)]
+                if questions.literal[item] and 100 * len(np.unique(places[e][(given == asked[e]).all(1)])) < needed:
+                    continue
                 groups = _occurrences(at[a:b] - places[e], int(questions.n_windows[item]) + width - 1)
                 if any(100 * len(g) >= needed and 100 * _filled_alike(places[e[g]], slots[e[g]], asked[e[g]], given[g]) >= needed for g in groups):
                     hits.setdefault(int(text[a]), []).append(questions.ids[item])
@@ -200,22 +220,30 @@ def _searcher(shared: Broadcast, percent: int):
     return search
 
 
-def with_benchmark_items(docs: DataFrame, benchmark: DataFrame, size: int = 5, percent: int = 80, name: str = "benchmark_items") -> DataFrame:
+def with_benchmark_items(docs: DataFrame, benchmark: DataFrame, size: int = 5, percent: int = 80, name: str = "benchmark_items",
+                         least: int = PLAIN_WORDS) -> DataFrame:
     """``docs`` with the sorted ids of the questions in ``text`` in column ``name``.
 
     ``benchmark`` has ``item_id`` and ``text``. A question is found when
     ``percent`` % of its ``size``-word template windows are. Questions without
-    words or id are never found; empty and null texts contain none. A benchmark
-    above ``BLOCK_BYTES`` is searched in several passes, each for a block of it.
+    id or with fewer than ``least`` words are never found, those with fewer besides
+    names, numbers and units only with the same values; empty and null texts contain none. A benchmark above
+    ``BLOCK_BYTES`` is searched in several passes, one after another.
     """
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
     blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
-    found, ordinary = [], ordinary_words(docs)
+    texts, found = docs.select("text"), docs.withColumn(name, F.array().cast("array<bigint>"))
+    if blocks > 1:
+        ensure_checkpoint_dir(docs.sparkSession)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        questions = index_questions([r.item_id for r in rows], [r.text for r in rows], size, ordinary)
-        found.append(_searcher(docs.sparkSession.sparkContext.broadcast(questions), percent)("text"))
-    return docs.withColumn(name, F.array_sort(F.array_distinct(F.concat(*found))))
+        asked = [r.text for r in rows]
+        questions = index_questions([r.item_id for r in rows], asked, size, ordinary_words(texts, asked), least)
+        search = _searcher(docs.sparkSession.sparkContext.broadcast(questions), percent)
+        found = found.withColumn(name, F.array_sort(F.array_union(name, search("text"))))
+        if blocks > 1:  # ends the pass, so that no task holds two blocks
+            found = found.checkpoint()
+    return found
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import escape
 from html.parser import HTMLParser
@@ -27,8 +28,7 @@ FITTED_PAGES = 400
 
 BLOCKS = set("html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption blockquote pre "
              "figure figcaption header footer nav aside form fieldset details summary address hr dialog menu center".split())
-UNSEEN = set("script style noscript template iframe svg head title object canvas audio video select option textarea button datalist math".split())
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+UNSEEN = set("script style noscript template iframe svg title object canvas audio video select option textarea button datalist annotation annotation-xml".split())
 # Elements that a new element of the kind ends.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HOLDERS = set("ul ol dl table menu body article section div main td th".split())
@@ -43,18 +43,71 @@ SIDE_TOKENS = set("ad ads advert advertisement adverts banner sponsor sponsored
 _TOKENS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
-class Page(HTMLParser):
+class _Reader(HTMLParser):
+    """Tags and texts of a page in order: kind, tag or text, attributes."""
+
+    def __init__(self, html: str):
+        super().__init__(convert_charrefs=True)
+        self.steps: list[tuple[str, str, list]] = []
+        self.feed(html)
+        self.close()
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.steps.append(("start", tag, attrs))
+
+    def handle_endtag(self, tag: str) -> None:
+        self.steps.append(("end", tag, []))
+
+    def handle_data(self, data: str) -> None:
+        self.steps.append(("text", data, []))
+
+
+def _seen(steps: list[tuple[str, str, list]]) -> Iterator[tuple[str, str, list]]:
+    """``steps`` without unseen elements. One that isn't closed within the block
+    around it ends where the next block begins or ends."""
+    ends, inside, count = {}, [], Counter()
+    for k, (kind, tag, _) in enumerate(steps):
+        if kind == "start" and (tag in BLOCKS or tag in UNSEEN) and tag != "hr":
+            if tag in BLOCKS and inside and inside[-1][0] == "p":
+                count[inside.pop()[0]] -= 1
+            inside.append((tag, k))
+            count[tag] += 1
+        elif kind == "end" and count[tag]:
+            name = None
+            while name != tag:
+                name, start = inside.pop()
+                count[name] -= 1
+            ends[start] = k
+    k = 0
+    while k < len(steps):
+        kind, tag, _ = steps[k]
+        if kind == "text" or tag not in UNSEEN:
+            yield steps[k]
+        elif k in ends:
+            k = ends[k]
+        elif kind == "start":
+            while k + 1 < len(steps) and (steps[k + 1][0] == "text" or steps[k + 1][1] not in BLOCKS):
+                k += 1
+        k += 1
+
+
+class Page:
     """The block elements of a page, parents first, and its blocks of text."""
 
     def __init__(self, html: str | None):
-        super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.attributes, self.parts = ["page"], [-1], [()], [None]
         self.blocks: list[tuple[int, str, int]] = []  # node, text, characters in links
-        self._open, self._unseen, self._link = [0], [], 0
+        self._open, self._link = [0], 0
         self._text: list[str] = []
         self._linked = 0
-        self.feed(html or "")
-        self.close()
+        for kind, given, attributes in _seen(_Reader(html or "").steps):
+            if kind == "start":
+                self._start(given, attributes)
+            elif kind == "end":
+                self._end(given)
+            else:
+                self._text.append(given)
+                self._linked += self._link * len(given)
         self._flush()
 
     def _flush(self) -> None:
@@ -64,18 +117,8 @@ class Page(HTMLParser):
                 self.blocks.append((self._open[-1], text, min(self._linked, len(text))))
             self._text, self._linked = [], 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._unseen:
-            if tag == self._unseen[-1] and tag not in VOID:
-                self._unseen.append(tag)
-            elif tag == "body" and "head" in self._unseen:
-                self._unseen = []
-            else:
-                return
-        if tag in UNSEEN:
-            if not self._unseen:
-                self._unseen = [tag]
-        elif tag == "br":
+    def _start(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if tag == "br":
             self._text.append(" ")
         elif tag == "a":
             self._link = 1
@@ -92,7 +135,7 @@ class Page(HTMLParser):
                     if self.tags[self._open[depth]] in HOLDERS:
                         break
             if tag != "hr":
-                given = dict(attrs)
+                given = dict(attributes)
                 words = " ".join(given.get(name) or "" for name in ("class", "id", "role"))
                 hidden = "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in (given.get("style") or "").replace(" ", "")
                 self.parents.append(self._open[-1])
@@ -101,11 +144,8 @@ class Page(HTMLParser):
                 self.attributes.append(tuple(t.lower() for t in _TOKENS.findall(words)) + ("hidden",) * hidden)
                 self.parts.append(given.get("data-part"))
 
-    def handle_endtag(self, tag: str) -> None:
-        if self._unseen:
-            if tag == self._unseen[-1]:
-                self._unseen.pop()
-        elif tag == "a":
+    def _end(self, tag: str) -> None:
+        if tag == "a":
             self._link = 0
         elif tag in BLOCKS:
             for depth in range(len(self._open) - 1, 0, -1):
@@ -114,11 +154,6 @@ class Page(HTMLParser):
                     del self._open[depth:]
                     break
 
-    def handle_data(self, data: str) -> None:
-        if not self._unseen:
-            self._text.append(data)
-            self._linked += self._link * len(data)
-
     def features(self) -> np.ndarray:
         count = len(self.tags)
         parents = np.array(self.parents)

@@ -73,49 +73,55 @@ def _patterns(text: Column) -> Column:
     return F.concat(*[found(kind, pattern) for kind, pattern in PATTERNS.items()])
 
 
-def revealing_terms(texts: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
+def revealing_terms(texts: DataFrame, found: DataFrame, threshold: float, support: int = SUPPORT) -> DataFrame:
     """``value`` and ``terms``, the lower-case words that carry at least
-    ``threshold`` of the value's information. All counts are of distinct texts.
+    ``threshold`` of the value's information and stand with it in ``support``
+    texts or more. All counts are of distinct texts.
 
     ``texts`` has each ``text_key`` once, with its ``text``; ``found`` has
     ``text_key`` and ``spans``."""
     n = found.select("text_key").distinct().count()
     held = found.select("text_key", F.explode(F.transform("spans", lambda s: s["value"])).alias("value")).distinct()
     # A value that every text has carries no information.
-    values = held.groupBy("value").agg(F.count("*").alias("n_value")).where((F.col("n_value") >= SUPPORT) & (F.col("n_value") < n))
+    values = held.groupBy("value").agg(F.count("*").alias("n_value")).where((F.col("n_value") >= support) & (F.col("n_value") < n))
     holders = held.join(values, "value").groupBy("text_key").agg(F.collect_list(F.struct("value", "n_value")).alias("values")).checkpoint()
     words = F.explode(F.array_distinct(F.split(F.lower("text"), SPACE))).alias("term")
-    counts = texts.select(words).where("term <> ''").groupBy("term").agg(F.count("*").alias("n_term")).where(F.col("n_term") >= SUPPORT)
+    counts = texts.select(words).where("term <> ''").groupBy("term").agg(F.count("*").alias("n_term")).where(F.col("n_term") >= support)
     information = lambda n_value: F.log2(n / n_value)
     reveals = lambda n_both, n_value: F.log2(n * n_both / (n_value * F.col("n_term"))) >= threshold * information(n_value) - 1e-9
     # A word can't reveal a value if it wouldn't in the best case, when it stands in as many texts with it as there can be.
     able = F.filter("values", lambda v: reveals(F.least(v["n_value"], F.col("n_term")), v["n_value"]))
     together = (texts.join(holders, "text_key").select("values", words).join(counts, "term")
                 .select("term", "n_term", F.explode(able).alias("v")).groupBy("v.value", "v.n_value", "term", "n_term").agg(F.count("*").alias("n_both")))
-    return (together.where((F.col("n_both") >= SUPPORT) & reveals(F.col("n_both"), F.col("n_value")))
+    return (together.where((F.col("n_both") >= support) & reveals(F.col("n_both"), F.col("n_value")))
             .groupBy("value").agg(F.collect_list("term").alias("terms")))
 
 
-def find_personal_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def find_personal_data(docs: DataFrame, threshold: float = 0.8, support: int = SUPPORT) -> DataFrame:
     """A row per row of ``docs`` (``doc_id``, ``text``; other columns are
     ignored): ``doc_id``, ``text_key``, ``spans`` by pattern and ``terms``, all
-    places of words that reveal one of the values and overlap none. Both are
-    arrays of kind, start, end and value. Null and empty texts have none."""
+    places of words that reveal one of the values and overlap none, and
+    ``sanitised``, the text without either. Both are arrays of kind, start, end
+    and value. Null and empty texts have none and stay as they are.
+
+    A word must stand with a value in ``support`` distinct texts. With 1, words are
+    also taken from values that a single text has: nearly all its rare words."""
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text", tables.text_key(F.col("text")).alias("text_key"))
-    found = docs.select("doc_id", "text_key", _patterns(F.coalesce("text", F.lit(""))).alias("spans")).checkpoint()
+    found = docs.select("doc_id", "text_key", "text", _patterns(F.coalesce("text", F.lit(""))).alias("spans")).checkpoint()
     # All steps on texts deal them out by their key, so they are shuffled once.
-    texts = docs.where("text is not null").select("text_key", "text").dropDuplicates(["text_key"])
+    texts = found.where("text is not null").select("text_key", "text").dropDuplicates(["text_key"])
     held = (found.where(F.size("spans") > 0).dropDuplicates(["text_key"])
             .select("text_key", "spans", F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"]))).alias("value")))
-    revealing = (held.join(revealing_terms(texts, found, threshold), "value").groupBy("text_key")
+    revealing = (held.join(revealing_terms(texts, found, threshold, support), "value").groupBy("text_key")
                  .agg(F.array_distinct(F.flatten(F.collect_set("terms"))).alias("revealing"), F.first("spans").alias("spans")))
     places = spans(F.col("text"), WORD, "term", lambda word: F.array_contains("revealing", F.lower(word)))
     apart = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (t["start"] < s["end"]) & (s["start"] < t["end"])))
     terms = (texts.join(revealing, "text_key").withColumn("terms", places)
              .select("text_key", F.transform(apart, lambda t: t.withField("value", F.lower(t["value"]))).alias("terms")))
-    return (found.join(terms, "text_key", "left")
-            .select("doc_id", "text_key", "spans", F.coalesce("terms", F.array().cast(f"array<{SPAN}>")).alias("terms")))
+    sanitised = F.when(F.size("spans") > 0, sanitise(F.col("text"), F.col("spans"), F.col("terms"))).otherwise(F.col("text"))
+    return (found.join(terms, "text_key", "left").withColumn("terms", F.coalesce("terms", F.array().cast(f"array<{SPAN}>")))
+            .select("doc_id", "text_key", "spans", "terms", sanitised.alias("sanitised")))
 
 
 def sanitise(text: Column, found: Column, terms: Column) -> Column:
@@ -137,9 +143,10 @@ def _written(found: Column) -> Column:
 
 
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Where does each document hold personal data, and which words reveal it?"""
+    """Where does each document hold personal data, which words reveal it, and
+    what does the text say without both?"""
     found = find_personal_data(tables.read(spark, base_dir, "documents"))
     kinds = F.transform("spans", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in PATTERNS]
     return found.select("doc_id", *counts, F.sha2(_written(F.col("spans")), 256).alias("base_sha256"),
-                        _written(F.concat("spans", "terms")).alias("spans"))
+                        _written(F.concat("spans", "terms")).alias("spans"), "sanitised")

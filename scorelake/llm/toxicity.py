@@ -180,9 +180,9 @@ def _evidence(toxic: pd.Series, count: pd.Series, share: float) -> pd.Series:
     return (part(toxic, rate, share) + part(count - toxic, 1 - rate, 1 - share)) * (rate > share)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = FITTED_ROWS) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = FITTED_ROWS, words: int = MARKING_WORDS) -> ToxicityModel:
     """Learn from at most ``limit`` rows of ``labels`` (``doc_id``, ``toxic``),
-    chosen by a hash of the id. Copies of a text count once. Without any usable
+    chosen by a hash of the id, and keep the ``words`` words with most evidence. Copies of a text count once. Without any usable
     label nothing counts as toxic: all scores are 0, and a warning is logged."""
     letters = letter_model(docs)
     sample = (labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -206,7 +206,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = FITTED_ROWS) -
     seen = (rows.select("toxic", F.explode("words").alias("word")).groupBy("word")
             .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).where(F.col("toxic") * -np.log(share) >= EVIDENCE).toPandas())
     seen["evidence"] = _evidence(seen["toxic"].astype(float), seen["n"].astype(float), share)
-    chosen = seen[seen["evidence"] >= EVIDENCE].sort_values(["evidence", "word"], ascending=[False, True])["word"].head(MARKING_WORDS).tolist()
+    chosen = seen[seen["evidence"] >= EVIDENCE].sort_values(["evidence", "word"], ascending=[False, True])["word"].head(words).tolist()
     marked = rows.select("toxic", F.array_intersect("words", F.lit(chosen) if chosen else F.array().cast("array<string>")).alias("words")).toPandas()
     rows.unpersist()
     place = {word: k for k, word in enumerate(chosen)}

@@ -120,6 +120,20 @@ def test_shards_are_even_and_whole(spark, texts):
         assert max(sizes) - min(sizes) <= 1
 
 
+def test_shards_keep_their_order_when_shuffled_again(spark, texts):
+    docs = rows(spark, texts).withColumn("shard", F.lit("own"))
+    shuffled = lambda parts: {(row.shard, row.slot): row.row for row in sharding.shuffle_into_shards(
+        docs.repartition(parts), 4, [F.col("doc_id"), F.col("text")], sharding.text_size(F.col("text")), bucket_bytes=2_000).collect()}
+    assert shuffled(3) == shuffled(5)
+
+
+def test_written_shards_hold_all_documents(spark, sf001):
+    found = sharding.shuffled_shards(spark, sf001).collect()
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", F.crc32(F.col("text").cast("binary")).alias("c")).collect()
+    assert sorted((row.doc_id, row.text_crc32) for row in found) == sorted(map(tuple, docs))
+    assert len({(row.shard, row.slot) for row in found}) == len(docs)
+
+
 def test_disguised_words_are_restored(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     restore = toxicity.Restorer(toxicity.letter_model(docs))
@@ -172,6 +186,39 @@ def test_names_are_names_wherever_they_stand(spark):
     assert decontamination.with_benchmark_items(docs.limit(0), benchmark).count() == 0
 
 
+def test_short_questions_are_found_with_their_own_values_only():
+    # Made-up questions.
+    index = decontamination.index_questions([0, 1, 2], ["Paris", "42", "Who was Paris of Troy?"], 5)
+    given = pa.array(["He went to Rome in 42", "Who was Paris of Troy?", "Who was Anna of Rome?"])
+    assert list(decontamination.find_questions(index, given, 80)) == [[], [2], []]
+
+
+def test_a_benchmark_in_blocks_gives_the_same(spark, monkeypatch):
+    # Made-up questions and documents.
+    asked = [f"Which of the {word} boxes did Tom open before he had {k} coins left?" for k, word in enumerate("red blue green small large old".split())]
+    texts = [f"Intro. {asked[0]} {asked[4]} End.", asked[3].replace("Tom", "Ann"), "nothing of the kind", None, ""]
+    benchmark = spark.createDataFrame(list(enumerate(asked)), "item_id bigint, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    search = lambda: [row.benchmark_items for row in decontamination.with_benchmark_items(docs, benchmark).orderBy("doc_id").collect()]
+    whole = search()
+    assert whole == [[0, 4], [3], [], [], []]
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 150)
+    assert search() == whole
+
+
+@pytest.mark.parametrize("html, blocks", [  # made-up pages
+    ("<head><title>t</title><p>Text in a head that never ends", ["Text in a head that never ends"]),
+    ("<div><button>Share</div><p>Rest", ["Rest"]),
+    ("<article><button>Share<p>one</p><button>Like<p>two</p></article>", ["one", "two"]),
+    ("<button><div>Ok</div></button><p>after", ["after"]),
+    ("<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds</p>", ["so x=2 holds"]),
+    ("<select><option>a<option>b</select>c</button>d", ["cd"]),
+    ("<div><svg>" * 500 + "<p>x", ["x"]),
+])
+def test_unclosed_elements_hide_no_text(html, blocks):
+    assert [text for _, text, _ in html_text.Page(html).blocks] == blocks
+
+
 def test_main_text_of_built_pages(spark, sf01):
     pages = spark.read.parquet(f"{sf01}/pages.parquet")
     forest = html_text.fit_extractor(pages)
