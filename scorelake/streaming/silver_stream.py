@@ -72,6 +72,9 @@ def stream_region_performance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 SEEN_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in TEXT]
                            + [T.StructField("first_at", T.TimestampType())])
+MOVED_SCHEMA = T.StructType([*SEEN_SCHEMA.fields, T.StructField("known_at", T.TimestampType()), T.StructField("moved", T.BooleanType())])
+CHANGE_SCHEMA = T.StructType([T.StructField("provinsi", T.StringType()), T.StructField("kabupaten_kota", T.StringType()),
+                              T.StructField("at", T.TimestampType()), T.StructField("n", T.LongType())])
 STATE_SCHEMA = T.StructType([T.StructField("provinsi", T.StringType()),
                              T.StructField("kabupaten_kota", T.StringType()),
                              T.StructField("bad_rows", T.LongType())])
@@ -83,33 +86,39 @@ ALERT_SCHEMA = T.StructType([T.StructField("provinsi", T.StringType()),
 def alert_batch(batch: DataFrame, batch_id: int, root: str, threshold: int) -> None:
     """Process one batch of bronze for threshold alerts.
 
-    Each distinct row counts from its earliest copy. Rows already seen in
-    earlier batches are removed with a null-safe anti-join on the ten
-    columns; new bad rows are counted per district and load time, added to
-    the district's running count, and a district alerts at the first load
-    time at which its count reaches the threshold.
+    Each distinct row counts from its earliest copy, whatever order copies
+    arrive in. A batch logs how its rows change the bad rows per district and
+    load time: new ones add to their time, and earlier copies of known ones
+    move them. A district alerts at the first load time at which its count
+    reaches the threshold; an alert is written once, and again only if rows that
+    arrive later bring it forward.
     """
     spark = batch.sparkSession
     firsts = batch.groupBy(*TEXT).agg(F.min("loaded_at").alias("first_at"))
-    seen = read_log(spark, f"{root}/seen", SEEN_SCHEMA, before=batch_id).select(*TEXT)
+    seen = (read_log(spark, f"{root}/seen", SEEN_SCHEMA, before=batch_id)
+            .groupBy(*TEXT).agg(F.min("first_at").alias("known_at"), F.lit(1).alias("known")))
     same = [firsts[c].eqNullSafe(seen[c]) for c in TEXT]
-    new = firsts.join(seen, same, "left_anti")
+    new = (firsts.join(seen, same, "left").where("known is null or first_at < known_at")
+           .select(*[firsts[c] for c in TEXT], "first_at", "known_at", F.col("known").isNotNull().alias("moved")))
     # The batch's new rows are written once and read back, so later steps
     # neither recompute the batch nor see its own rows as already seen.
     write_batch(new, f"{root}/seen", batch_id)
-    new = spark.read.schema(SEEN_SCHEMA).parquet(f"{root}/seen/batch_id={batch_id}")
-    bad = _clean(new).where(is_bad())
-    per_time = bad.groupBy(*DISTRICT, "first_at").agg(F.count(F.lit(1)).alias("n"))
-    before = latest_per_key(read_log(spark, f"{root}/state", STATE_SCHEMA, before=batch_id), DISTRICT)
-    running = Window.partitionBy(*DISTRICT).orderBy("first_at").rowsBetween(Window.unboundedPreceding, 0)
-    scan = (per_time.join(before, DISTRICT, "left")
-            .withColumn("prev", F.coalesce(F.col("bad_rows"), F.lit(0)))
-            .withColumn("cum", F.col("prev") + F.sum("n").over(running)))
-    crossed = scan.where((F.col("prev") < threshold) & (F.col("cum") >= threshold))
-    alerts = crossed.groupBy(*DISTRICT).agg(F.min("first_at").alias("alert_at"))
+    new = spark.read.schema(MOVED_SCHEMA).parquet(f"{root}/seen/batch_id={batch_id}")
+    steps = F.array(F.struct(F.col("first_at").alias("at"), F.lit(1).alias("n")),
+                    F.struct(F.col("known_at").alias("at"), F.when(F.col("moved"), -1).otherwise(0).alias("n")))
+    changes = (_clean(new).where(is_bad()).select(*DISTRICT, F.inline(steps)).where("n <> 0")
+               .groupBy(*DISTRICT, "at").agg(F.sum("n").alias("n")))
+    write_batch(changes, f"{root}/changes", batch_id)
+    log = read_log(spark, f"{root}/changes", CHANGE_SCHEMA, before=batch_id + 1)
+    touched = log.where(F.col("batch_id") == batch_id).select(*DISTRICT).distinct()
+    per_time = log.join(touched, DISTRICT, "left_semi").groupBy(*DISTRICT, "at").agg(F.sum("n").alias("n"))
+    running = Window.partitionBy(*DISTRICT).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    reached = F.min(F.when(F.col("cum") >= threshold, F.col("at"))).alias("alert_at")
+    found = per_time.withColumn("cum", F.sum("n").over(running)).groupBy(*DISTRICT).agg(F.sum("n").alias("bad_rows"), reached)
+    known = latest_per_key(read_log(spark, f"{root}/alerts", ALERT_SCHEMA, before=batch_id), DISTRICT)
+    alerts = found.where("alert_at is not null").select(*DISTRICT, "alert_at").join(known, [*DISTRICT, "alert_at"], "left_anti")
     write_batch(alerts, f"{root}/alerts", batch_id)
-    totals = scan.groupBy(*DISTRICT).agg(F.max("cum").alias("bad_rows"))
-    write_batch(totals, f"{root}/state", batch_id)
+    write_batch(found.select(*DISTRICT, "bad_rows"), f"{root}/state", batch_id)
 
 
 def stream_alerts(bronze_stream: DataFrame, root: str, threshold: int) -> None:
@@ -121,7 +130,7 @@ def stream_critical_issue_alerts(spark: SparkSession, base_dir: str, threshold:
     """Districts whose critical-issue count reached the threshold, with when."""
     root = stream_root(spark, f"critical_alerts_{threshold}", table_path(base_dir, "bronze_rows"))
     stream_alerts(stream_table(spark, base_dir, "bronze_rows"), root, threshold)
-    alerts = read_log(spark, f"{root}/alerts", ALERT_SCHEMA).drop("batch_id")
+    alerts = latest_per_key(read_log(spark, f"{root}/alerts", ALERT_SCHEMA), DISTRICT)
     final = latest_per_key(read_log(spark, f"{root}/state", STATE_SCHEMA), DISTRICT)
     return alerts.join(final, DISTRICT).select(*DISTRICT, "alert_at", "bad_rows")
 

@@ -181,3 +181,37 @@ def test_streams_read_folder_tables_and_files_added_later(spark, odd, tmp_path):
         part.repartition(3).write.mode("append").parquet(table)
         got = silver_stream.stream_bronze_to_silver(spark, str(tmp_path))
         assert got.count() == silver.silver_rows(spark, str(tmp_path)).count() > 0
+
+
+def test_alerts_do_not_depend_on_the_order_of_arrival(spark, sf001):
+    from scorelake.streaming import common
+    rows = spark.read.parquet(os.path.join(sf001, "bronze_rows.parquet"))
+    root = tempfile.mkdtemp(prefix="alerts-")
+    # Made-up arrival order for the test: the latest days arrive first.
+    for batch_id, k in enumerate((2, 0, 1)):
+        silver_stream.alert_batch(rows.where(F.dayofyear("loaded_at") % 3 == k), batch_id, root, 5)
+    log = lambda name, schema: common.latest_per_key(common.read_log(spark, f"{root}/{name}", schema), silver_stream.DISTRICT)
+    got = spark_rows(log("alerts", silver_stream.ALERT_SCHEMA).join(log("state", silver_stream.STATE_SCHEMA), silver_stream.DISTRICT))
+    assert got == sql_rows(sf001, silver_stream.STREAM_CRITICAL_ISSUE_ALERTS_SQL.replace(">= 100", ">= 5")) and got
+
+
+def test_late_uploads_do_not_depend_on_the_order_of_arrival(spark, sf001):
+    from scorelake.streaming import common
+    files = spark.read.parquet(os.path.join(sf001, "workbook_files.parquet"))
+    root = tempfile.mkdtemp(prefix="late-")
+    # Made-up arrival order for the test.
+    for batch_id, k in enumerate((2, 0, 1)):
+        uploads_stream.count_batch(files.where(F.dayofyear("uploaded_at") % 3 == k), batch_id, root, 7)
+    got = (common.read_log(spark, root + "/counts", uploads_stream.DAY_SCHEMA).groupBy("day")
+           .agg(F.sum("uploads").cast("bigint").alias("uploads"), F.sum("late").cast("bigint").alias("late")))
+    assert_same(got, sf001, uploads_stream.WINDOWED_UPLOADS_PER_DAY_SQL)
+
+
+def test_landed_records_are_read_once(spark, odd):
+    lines = uploads.read_upload_lines(spark, odd)
+    root = tempfile.mkdtemp(prefix="landed-")
+    for k in range(2):  # every upload arrives in two parts
+        uploads_stream.validate_batch(lines.where(F.col("line_no") % 2 == k), k, root)
+    for kind, whole in (("landed", uploads.landed_records(lines)), ("quarantine", uploads.quarantined_records(lines))):
+        got = uploads_stream.current_records(spark, root, kind).select(whole.columns)
+        assert spark_rows(got) == spark_rows(whole) and got.count() > 0
