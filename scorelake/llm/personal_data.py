@@ -100,17 +100,16 @@ def revealing_terms(texts: DataFrame, found: DataFrame, threshold: float, suppor
 def find_personal_data(docs: DataFrame, threshold: float = 0.8, support: int = SUPPORT) -> DataFrame:
     """A row per row of ``docs`` (``doc_id``, ``text``; other columns are
     ignored): ``doc_id``, ``text_key``, ``spans`` by pattern and ``terms``, all
-    places of words that reveal one of the values and overlap none, and
-    ``sanitised``, the text without either. Both are arrays of kind, start, end
-    and value. Null and empty texts have none and stay as they are.
+    places of words that reveal one of the values and overlap none. Both are
+    arrays of kind, start, end and value. Null and empty texts have none.
 
     A word must stand with a value in ``support`` distinct texts. With 1, words are
     also taken from values that a single text has: nearly all its rare words."""
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text", tables.text_key(F.col("text")).alias("text_key"))
-    found = docs.select("doc_id", "text_key", "text", _patterns(F.coalesce("text", F.lit(""))).alias("spans")).checkpoint()
+    found = docs.select("doc_id", "text_key", _patterns(F.coalesce("text", F.lit(""))).alias("spans")).checkpoint()
     # All steps on texts deal them out by their key, so they are shuffled once.
-    texts = found.where("text is not null").select("text_key", "text").dropDuplicates(["text_key"])
+    texts = docs.where("text is not null").select("text_key", "text").dropDuplicates(["text_key"])
     held = (found.where(F.size("spans") > 0).dropDuplicates(["text_key"])
             .select("text_key", "spans", F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"]))).alias("value")))
     revealing = (held.join(revealing_terms(texts, found, threshold, support), "value").groupBy("text_key")
@@ -119,9 +118,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.8, support: int = S
     apart = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (t["start"] < s["end"]) & (s["start"] < t["end"])))
     terms = (texts.join(revealing, "text_key").withColumn("terms", places)
              .select("text_key", F.transform(apart, lambda t: t.withField("value", F.lower(t["value"]))).alias("terms")))
-    sanitised = F.when(F.size("spans") > 0, sanitise(F.col("text"), F.col("spans"), F.col("terms"))).otherwise(F.col("text"))
-    return (found.join(terms, "text_key", "left").withColumn("terms", F.coalesce("terms", F.array().cast(f"array<{SPAN}>")))
-            .select("doc_id", "text_key", "spans", "terms", sanitised.alias("sanitised")))
+    return (found.join(terms, "text_key", "left")
+            .select("doc_id", "text_key", "spans", F.coalesce("terms", F.array().cast(f"array<{SPAN}>")).alias("terms")))
 
 
 def sanitise(text: Column, found: Column, terms: Column) -> Column:
@@ -143,10 +141,9 @@ def _written(found: Column) -> Column:
 
 
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Where does each document hold personal data, which words reveal it, and
-    what does the text say without both?"""
+    """Where does each document hold personal data, and which words reveal it?"""
     found = find_personal_data(tables.read(spark, base_dir, "documents"))
     kinds = F.transform("spans", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in PATTERNS]
     return found.select("doc_id", *counts, F.sha2(_written(F.col("spans")), 256).alias("base_sha256"),
-                        _written(F.concat("spans", "terms")).alias("spans"), "sanitised")
+                        _written(F.concat("spans", "terms")).alias("spans"))
