@@ -78,6 +78,28 @@ def test_own_province_column_wins_and_missing_columns_are_null(spark):
     assert row.provinsi == "Bali" and row.jenis_satuan_pendidikan is None and row.nilai_capaian is None
 
 
+def test_school_rows_travel_as_single_records(spark):
+    import re
+    # Far rows with the same ids, cells out of order, and two columns for one metric.
+    change = "Perubahan Capaian"
+    grid = {6: [None, "A.1 X", None, None, "B.1 Y"], 7: ["Kabupaten/Kota", LC, PN, change, "Catatan"],
+            8: ["K", None, "3", "2"], 9: ["L", None, None, None, "seen"], 10: [None, "Baik", "1", "1", "1"],
+            5000: ["K", "Baik", "1", "1"], 9000: ["K", "Kurang", "0", "0"]}
+    cells = golden_cells(spark, grid=grid).orderBy("cell")
+    bronze = reshape.to_bronze(cells)
+    got = sorted((r.kabupaten_kota, r.indikator, r.label_capaian, r.perubahan_capaian) for r in bronze.collect())
+    assert got == [("K", "A.1 X", "Baik", "2"), ("L", "B.1 Y", None, None)]
+    # Ids don't travel once for every indicator.
+    plan = bronze._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\([^)]*ids#\d+[^)]*indikator", plan)
+
+
+def test_sheet_without_ids_gives_first_values(spark):
+    grid = {6: ["A.1 X", None], 7: [LC, PN]} | {r: ["Baik" if r > 2000 else None, str(r)] for r in range(8, 3000)}
+    row, = reshape.to_bronze(golden_cells(spark, grid=grid)).collect()
+    assert (row.provinsi, row.label_capaian, row.perubahan_capaian) == ("Jawa Barat", "Baik", "8")
+
+
 def test_wide_table_helpers(spark):
     wide = spark.createDataFrame([("K", "Baik", 1.5, 0), ("K", None, 2.0, 1)],
                                  "kab string, `A.1 X|label` string, `A.1 X|nilai` double, ord int")
