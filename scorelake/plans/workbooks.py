@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from scorelake.functions.text import indicator_code
 from scorelake.functions.tokens import is_missing_token
 from scorelake.operators import reshape
+from scorelake.operators.joins import join_small
 from scorelake.operators.reshape import SHEET
 from scorelake.plans.workbook_sql import BRONZE_CTE, CURRENT_CTE, HEADERS_CTE, LATEST_SQL
 from scorelake.plans.silver_sql import MISSING_TOKENS_SQL
@@ -82,7 +83,7 @@ FROM workbook_files WINDOW w AS (PARTITION BY path ORDER BY uploaded_at, file_id
 def current_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cells of the current upload of every path (semi-join on file_id)."""
     current = latest_versions(read_workbook_files(spark, base_dir)).select("file_id")
-    return read_workbook_cells(spark, base_dir).join(current, "file_id", "left_semi")
+    return join_small(read_workbook_cells(spark, base_dir), current, "file_id", "left_semi")
 
 
 # -------------------------------------------------------------- sheets

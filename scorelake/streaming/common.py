@@ -42,7 +42,7 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int =
 
 # Bumped whenever a job's state or output layout changes, so a new layout
 # never resumes from an old checkpoint.
-STATE_LAYOUT = "6"
+STATE_LAYOUT = "7"
 
 
 def _source_signature(spark: SparkSession, source: str) -> str:

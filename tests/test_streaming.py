@@ -215,3 +215,17 @@ def test_landed_records_are_read_once(spark, odd):
     for kind, whole in (("landed", uploads.landed_records(lines)), ("quarantine", uploads.quarantined_records(lines))):
         got = uploads_stream.current_records(spark, root, kind).select(whole.columns)
         assert spark_rows(got) == spark_rows(whole) and got.count() > 0
+
+
+def test_ingest_stores_rows_once_with_their_upload(spark, sf001):
+    from scorelake.plans.workbooks import isolate_failed_sheets
+    from scorelake.sources.tables import read_workbook_cells, read_workbook_files
+    root = tempfile.mkdtemp(prefix="ingest-")
+    files = read_workbook_files(spark, sf001)
+    workbook_stream.ingest_batch(files, 0, root, read_workbook_cells(spark, sf001))
+    stored = spark.read.parquet(f"{root}/rows")
+    known = {row.file_id: row.path for row in files.collect()}
+    uploads = {row.file_id: row.path for row in stored.select("file_id", "path").distinct().collect()}
+    assert uploads.items() <= known.items() and len(uploads) > len(set(uploads.values()))
+    assert_same(workbook_stream.current_rows(spark, root), sf001, workbook_stream.INCREMENTAL_WORKBOOK_INGEST_SQL)
+    assert spark_rows(spark.read.parquet(f"{root}/failed_sheets/batch_id=0")) == spark_rows(isolate_failed_sheets(spark, sf001))
