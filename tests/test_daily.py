@@ -84,3 +84,10 @@ def test_failed_check_publishes_no_mart(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(gold, "build_marts", losing)
     assert not all(r["passed"] for r in gold.gate_and_publish(silver, root=root).collect())
     assert spark.read.parquet(published).collect() == before
+
+
+def test_layer_counts_count_stored_layers(spark, sf001):
+    from scorelake.workspace import output_path
+    counts = {row.layer: row.rows for row in daily.layer_row_counts(spark, sf001).collect()}
+    for layer in ("bronze", "silver"):
+        assert spark.read.parquet(output_path(spark, "layer_counts", layer)).count() == counts[layer] > 0
