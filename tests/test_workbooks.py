@@ -14,3 +14,23 @@ def test_matches_sql(spark, request, folder, name):
     base = request.getfixturevalue(folder)
     job = getattr(workbooks, name)
     assert_same(job(spark, base), base, getattr(workbooks, f"{name.upper()}_SQL"))
+
+
+def test_revisions_compare_whole_schools(spark):
+    import datetime as dt
+    import re
+
+    from scorelake.plans.corrections import revision_changes
+    # Made-up uploads of one path. Schools "a" and "b" differ only in an id that bronze lacks.
+    head = {6: [None, None, "A.1 X", "B.1 Y"], 7: ["Kabupaten/Kota", "Kode", "Label Capaian", "Label Capaian"]}
+    grids = {1: {8: ["K", "a", "Baik", "Baik"], 9: ["K", "b", "Kurang", None], 10: ["L", "c", "Baik", "Baik"]},
+             2: {8: ["K", "a", "Baik", None], 9: ["K", "b", "Sedang", None], 10: ["L", "c", "Baik", "Baik"], 11: ["M", "d", None, "Baik"]}}
+    cells = spark.createDataFrame([(f, "Bali", r, c, v) for f, grid in grids.items() for r, row in (head | grid).items() for c, v in enumerate(row)],
+                                  "file_id bigint, sheet string, row_idx int, col_idx int, cell string")
+    files = spark.createDataFrame([(f, "p", dt.datetime(2025, 1, f)) for f in grids], "file_id bigint, path string, uploaded_at timestamp")
+    changes = revision_changes(files, cells)
+    got = sorted((r.kabupaten_kota, r.indikator, r.change, r.old_label_capaian, r.new_label_capaian) for r in changes.collect())
+    assert got == [("K", "A.1 X", "changed", "Kurang", "Sedang"), ("K", "B.1 Y", "removed", "Baik", None), ("M", "B.1 Y", "added", None, "Baik")]
+    # Schools meet once, not once for every indicator.
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\([^)]*nama_satuan_pendidikan#\d+, indikator", plan)
