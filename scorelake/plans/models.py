@@ -50,7 +50,12 @@ def fit_label_model(frame: DataFrame, seed: int = 7):
         StringIndexer(inputCol="label_capaian", outputCol="label", stringOrderType="alphabetAsc"),
         RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=30, maxDepth=6, seed=seed),
     ]
-    return Pipeline(stages=stages).fit(frame.where(F.col("split") == "train"))
+    # Several steps of the fit read the training rows; keep them instead of building silver for each.
+    train = frame.where(F.col("split") == "train").select("kode_key", "score_f", "has_score", "change_f", "has_change", "label_capaian").persist()
+    try:
+        return Pipeline(stages=stages).fit(train)
+    finally:
+        train.unpersist()
 
 
 def predict_labels(frame: DataFrame, model) -> DataFrame:

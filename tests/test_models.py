@@ -28,3 +28,19 @@ def test_label_model_learns_a_clean_rule(spark):
     frame = models.model_frame(silver)
     summary = models.held_out_accuracy(models.predict_labels(frame, models.fit_label_model(frame))).collect()[0]
     assert summary["accuracy"] > 0.95
+
+
+def test_training_rows_are_built_once(spark):
+    # Made-up silver rows, counted whenever they are computed.
+    built = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            built.add(batch.num_rows)
+            yield batch
+
+    rows = [("baik" if i % 3 else "kurang", f"A.{i % 2}", str(i % 100)) for i in range(200)]
+    silver = spark.createDataFrame(rows, "label_capaian string, kode_indikator string, nilai_capaian string")
+    silver = silver.withColumns({c: F.lit("x") for c in models.DEFAULT_PROFILE.text_columns if c not in silver.columns})
+    models.fit_label_model(models.model_frame(silver.mapInArrow(counted, silver.schema)))
+    assert built.value == len(rows)
