@@ -3,6 +3,8 @@ on the same input leaves the same output."""
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Quote doubling, no trimming, NULL as an unquoted empty field and '' as a
@@ -53,11 +55,24 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] |
     df.write.jdbc(url=url, table=table, mode="overwrite", properties=properties or {})
 
 
-def default_jdbc_url(spark: SparkSession) -> str:
-    """JDBC target for published marts: ``scorelake.jdbc.url`` when set, else
-    an embedded in-memory Derby database visible only inside this JVM (useful
-    in local mode; a cluster must configure a real database)."""
-    return spark.conf.get(JDBC_URL_CONF, None) or "jdbc:derby:memory:scorelake;create=true"
+def _tables_folder(spark: SparkSession) -> str:
+    """Where the current database keeps its tables: the warehouse, which driver and executors share."""
+    return spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri.rstrip("/")
+
+
+def write_table(df: DataFrame, table: str) -> None:
+    """Replace a table of the session's catalog, with its files in the warehouse.
+
+    The path is given so that files left by a session whose catalog is gone are
+    replaced too; without it Spark refuses a folder that isn't empty.
+    """
+    df.write.mode("overwrite").option("path", f"{_tables_folder(df.sparkSession)}/{table}").saveAsTable(table)
+
+
+def default_jdbc_url(spark: SparkSession) -> str | None:
+    """JDBC target for published marts: ``scorelake.jdbc.url``. Where it isn't set,
+    they go to tables of the session's catalog."""
+    return spark.conf.get(JDBC_URL_CONF, None) or None
 
 
 def default_jdbc_properties(spark: SparkSession) -> dict[str, str]:
@@ -77,20 +92,56 @@ def publish(df: DataFrame, path: str, table: str | None = None, jdbc_url: str |
     write_parquet(df, path)
     written = spark.read.schema(df.schema).parquet(path)
     if table is not None:
-        write_jdbc(written, jdbc_url or default_jdbc_url(spark), table,
-                   default_jdbc_properties(spark) if properties is None else properties)
+        if url := jdbc_url or default_jdbc_url(spark):
+            write_jdbc(written, url, table, default_jdbc_properties(spark) if properties is None else properties)
+        else:
+            write_table(written, table)
     return written
 
 
+def _columns(df: DataFrame) -> list[tuple]:
+    return [(field.name, field.dataType) for field in df.schema]
+
+
+def _replace_catalog_tables(frames: dict[str, DataFrame]) -> None:
+    """Write every frame to a new folder in the warehouse, then point the tables at
+    these folders. If a table can't be switched, those before it go back to their old
+    folders. Old folders stay, so that running readers can finish."""
+    spark = next(iter(frames.values())).sparkSession
+    old, new = {}, {}
+    for table, df in frames.items():
+        if spark.catalog.tableExists(table):
+            if _columns(df) != _columns(spark.table(table)):
+                raise ValueError(f"{table} has other columns: {spark.table(table).schema.simpleString()}")
+            old[table] = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first().data_type
+        new[table] = f"{_tables_folder(spark)}/{table}_{uuid4().hex}"
+        df.write.parquet(new[table])
+    switched = []
+    try:
+        for table, df in frames.items():
+            switched.append(table)
+            if table in old:
+                spark.sql(f"ALTER TABLE {table} SET LOCATION '{new[table]}'")
+            else:
+                spark.catalog.createTable(table, path=new[table], source="parquet", schema=df.schema)
+    except Exception:
+        for table in switched:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{old[table]}'" if table in old else f"DROP TABLE IF EXISTS {table}")
+        raise
+
+
 def replace_tables(frames: dict[str, DataFrame], jdbc_url: str | None = None, properties: dict[str, str] | None = None) -> None:
     """Replace the rows of several SQL tables, all or none.
 
-    Each frame goes to a table of its own beside the target, ``<table>_next``. Only
-    when all are there, one transaction puts their rows in place of the old ones. A
-    target that doesn't exist yet is created empty; its columns stay from then on.
+    In a database, each frame goes to a table of its own beside the target,
+    ``<table>_next``. Only when all are there, one transaction puts their rows in place
+    of the old ones. A target that doesn't exist yet is created empty; its columns stay
+    from then on. Without a JDBC URL, tables of the session's catalog are replaced.
     """
     spark = next(iter(frames.values())).sparkSession
     url = jdbc_url or default_jdbc_url(spark)
+    if not url:
+        return _replace_catalog_tables(frames)
     properties = default_jdbc_properties(spark) if properties is None else properties
     for table, df in frames.items():
         write_jdbc(df, url, f"{table}_next", properties)

@@ -20,6 +20,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("scorelake.output.dir", os.path.join(scratch, "out"))
+        .config("spark.sql.warehouse.dir", os.path.join(scratch, "tables"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from scorelake.operators import clean, marts, reshape
 from scorelake.plans import gold
-from scorelake.sinks import default_jdbc_url
 from tests.oracle import spark_rows
 
 LC, PN = "Label Capaian 2025", "Perubahan Nilai Capaian dari Tahun Lalu"
@@ -132,5 +131,5 @@ def test_cleaning_edge_cases(spark):
 
 def test_published_marts_read_back_from_sql(spark, sf001):
     mart = gold.label_distribution(spark, sf001)
-    table = spark.read.jdbc(default_jdbc_url(spark), "gold_distribusi_label")
+    table = spark.table("gold_distribusi_label")
     assert spark_rows(table) == spark_rows(mart)

@@ -12,7 +12,6 @@ from scorelake.functions import clean_key, parse_number
 from scorelake.operators import marts
 from scorelake.operators.clean import to_silver
 from scorelake.plans import analysis, combined, corrections, dashboard, history, reporting, schools, screening, uploads, workbook_files, workbooks
-from scorelake.sinks import default_jdbc_url
 from scorelake.sources import read_bronze_rows
 from scorelake.streaming import delivery_rounds, result_history
 from scorelake.streaming.merge import prepare
@@ -49,7 +48,7 @@ def test_a_date_that_runs_again_changes_only_that_date(spark, sf001, tmp_path):
 def test_a_failing_panel_replaces_none(spark, sf001, tmp_path, monkeypatch):
     silver = to_silver(read_bronze_rows(spark, sf001))
     dashboard.refresh_panels(silver, f"{tmp_path}/first")
-    read = lambda: {name: spark_rows(spark.read.jdbc(default_jdbc_url(spark), f"dashboard_{name}")) for name in dashboard.build_panels(silver)}
+    read = lambda: {name: spark_rows(spark.table(f"dashboard_{name}")) for name in dashboard.build_panels(silver)}
     before, build = read(), dashboard.build_panels
     assert len(before) == 6 and all(before.values())
     failing = {"worst_districts": lambda df: df.withColumn("value", F.raise_error(F.lit("made to fail"))),
