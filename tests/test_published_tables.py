@@ -1,6 +1,8 @@
 """SQL tables of published results: without a database they are tables of the
 session's catalog, whose files every executor can reach."""
 
+import collections
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ def test_silver_to_gold_replaces_all_marts(spark, sf001):
     assert tables[MARTS["region_performance"]] == rows and all(tables.values())
 
 
+def test_critical_issues_replaces_its_table(spark, sf001):
+    rows, tables = published(spark, gold.critical_issues, sf001, [MARTS["critical_issues"]])
+    assert rows and tables[MARTS["critical_issues"]] == rows
+
+
 def test_table_replaces_files_of_an_earlier_session(spark):
     writers.write_table(spark.range(3), "left_behind")
     spark.sql("DROP TABLE left_behind")  # the files stay, as when a session without a metastore ends
