@@ -31,6 +31,11 @@ def test_critical_issues_replaces_its_table(spark, sf001):
     assert rows and tables[MARTS["critical_issues"]] == rows
 
 
+def test_label_distribution_replaces_its_table(spark, sf001):
+    rows, tables = published(spark, gold.label_distribution, sf001, [MARTS["label_distribution"]])
+    assert rows and tables[MARTS["label_distribution"]] == rows
+
+
 def test_table_replaces_files_of_an_earlier_session(spark):
     writers.write_table(spark.range(3), "left_behind")
     spark.sql("DROP TABLE left_behind")  # the files stay, as when a session without a metastore ends
