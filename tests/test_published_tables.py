@@ -36,6 +36,11 @@ def test_label_distribution_replaces_its_table(spark, sf001):
     assert rows and tables[MARTS["label_distribution"]] == rows
 
 
+def test_region_performance_replaces_its_table(spark, sf001):
+    rows, tables = published(spark, gold.region_performance, sf001, [MARTS["region_performance"]])
+    assert rows and tables[MARTS["region_performance"]] == rows
+
+
 def test_table_replaces_files_of_an_earlier_session(spark):
     writers.write_table(spark.range(3), "left_behind")
     spark.sql("DROP TABLE left_behind")  # the files stay, as when a session without a metastore ends
