@@ -41,6 +41,11 @@ def test_region_performance_replaces_its_table(spark, sf001):
     assert rows and tables[MARTS["region_performance"]] == rows
 
 
+def test_checked_marts_replace_their_tables(spark, sf001):
+    rows, tables = published(spark, gold.gold_consistency_checks, sf001, MARTS.values())
+    assert len(rows) == 4 and all(tables.values())
+
+
 def test_table_replaces_files_of_an_earlier_session(spark):
     writers.write_table(spark.range(3), "left_behind")
     spark.sql("DROP TABLE left_behind")  # the files stay, as when a session without a metastore ends
