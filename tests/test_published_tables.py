@@ -6,7 +6,7 @@ import collections
 import pytest
 from pyspark.sql import functions as F
 
-from scorelake.plans import gold
+from scorelake.plans import dashboard, gold
 from scorelake.sinks import writers
 from tests.oracle import spark_rows
 
@@ -46,6 +46,12 @@ def test_checked_marts_replace_their_tables(spark, sf001):
     assert len(rows) == 4 and all(tables.values())
 
 
+def test_dashboard_replaces_one_table_a_panel(spark, sf001):
+    names = dashboard.build_panels(spark.read.parquet(f"{sf001}/bronze_rows.parquet"))
+    rows, tables = published(spark, dashboard.dashboard_refresh, sf001, [f"dashboard_{name}" for name in names])
+    assert len(tables) == 6 and sorted(map(len, tables.values())) == sorted(collections.Counter(row[0] for row in rows).values())
+
+
 def test_table_replaces_files_of_an_earlier_session(spark):
     writers.write_table(spark.range(3), "left_behind")
     spark.sql("DROP TABLE left_behind")  # the files stay, as when a session without a metastore ends
