@@ -6,7 +6,7 @@ import collections
 import pytest
 from pyspark.sql import functions as F
 
-from scorelake.plans import dashboard, gold
+from scorelake.plans import combined, corrections, daily, dashboard, gold, workbook_files
 from scorelake.sinks import writers
 from tests.oracle import spark_rows
 
@@ -52,6 +52,11 @@ def test_dashboard_replaces_one_table_a_panel(spark, sf001):
     assert len(tables) == 6 and sorted(map(len, tables.values())) == sorted(collections.Counter(row[0] for row in rows).values())
 
 
+def test_daily_scorecard_run_replaces_all_marts(spark, sf001):
+    rows, tables = published(spark, daily.daily_scorecard_run, sf001, MARTS.values())
+    assert rows and tables[MARTS["region_performance"]] == rows and all(tables.values())
+
+
 def test_table_replaces_files_of_an_earlier_session(spark):
     writers.write_table(spark.range(3), "left_behind")
     spark.sql("DROP TABLE left_behind")  # the files stay, as when a session without a metastore ends
