@@ -62,6 +62,11 @@ def test_daily_run_from_workbook_files_replaces_all_marts(spark, sf001):
     assert rows and tables[MARTS["region_performance"]] == rows and all(tables.values())
 
 
+def test_combined_scorecard_run_replaces_all_marts(spark, sf001):
+    rows, tables = published(spark, combined.combined_scorecard_run, sf001, MARTS.values())
+    assert rows and tables[MARTS["region_performance"]] == rows and all(tables.values())
+
+
 def test_table_replaces_files_of_an_earlier_session(spark):
     writers.write_table(spark.range(3), "left_behind")
     spark.sql("DROP TABLE left_behind")  # the files stay, as when a session without a metastore ends
