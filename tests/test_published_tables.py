@@ -67,6 +67,12 @@ def test_combined_scorecard_run_replaces_all_marts(spark, sf001):
     assert rows and tables[MARTS["region_performance"]] == rows and all(tables.values())
 
 
+def test_restored_workbooks_replace_all_marts(spark, sf001):
+    rows, tables = published(spark, corrections.restore_newest_workbooks, sf001, MARTS.values())
+    totals = {row[:2]: row[2] for row in tables[MARTS["region_performance"]]}
+    assert rows and all(tables.values()) and all(totals.get(row[:2], 0) == row[3] for row in rows)
+
+
 def test_table_replaces_files_of_an_earlier_session(spark):
     writers.write_table(spark.range(3), "left_behind")
     spark.sql("DROP TABLE left_behind")  # the files stay, as when a session without a metastore ends
